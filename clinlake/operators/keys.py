@@ -20,7 +20,7 @@ _ROWID = "__key_rowid"
 
 
 def assign_keys(df: DataFrame, key: str, order: list[Column], start: int = 0,
-                spread_ties: bool = True) -> DataFrame:
+                spread_ties: bool = False) -> DataFrame:
     """Return ``df`` with ``key`` = start+1 .. start+N numbered in ``order``, key first.
 
     The numbering depends only on the data: rows equal on every ordering column are
