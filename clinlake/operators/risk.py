@@ -69,8 +69,12 @@ def _pipeline() -> Pipeline:
 
 
 def train_no_show_model(features: DataFrame) -> PipelineModel:
-    """Fit the model on finished appointments."""
-    return _pipeline().fit(features.where(F.col("label").isNotNull()))
+    """Fit the model on finished appointments.
+
+    The fitted model is returned as a copy, which drops the training summary: the summary
+    holds the session and would otherwise travel with every scoring task.
+    """
+    return _pipeline().fit(features.where(F.col("label").isNotNull())).copy()
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -83,7 +87,7 @@ def no_show_risk(fact_appointment: DataFrame, dim_patient: DataFrame, dim_doctor
     """Scheduled appointments with their predicted no-show probability and a risk band."""
     feats = appointment_features(fact_appointment, dim_patient, dim_doctor)
     model = train_no_show_model(feats)
-    base_rate = F.lit(model.stages[-1].summary.predictions.agg(F.avg("label")).first()[0] or 0.0)
+    base_rate = F.lit(feats.agg(F.avg("label")).first()[0] or 0.0)
     scheduled = score(model, feats.where(F.col("status") == "SCHEDULED"))
     p = F.col("no_show_probability")
     band = F.when(p >= base_rate * 1.5, "HIGH").when(p >= base_rate, "MEDIUM").otherwise("LOW")

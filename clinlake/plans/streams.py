@@ -1,8 +1,9 @@
 """Streaming jobs over a staging folder's change feeds.
 
-Each job builds what its stream needs, runs the stream until everything available has been
-consumed and returns the result table. In production the same streams run continuously on
-a five-minute processing-time trigger.
+Each job builds what its stream needs, runs the stream over everything available (an
+``availableNow`` trigger drains the feed and stops) and returns the result table. Running
+continuously, the same streams use a five-minute processing-time trigger: pass
+``trigger=FIVE_MINUTES`` to ``run_merge_streams`` or ``FactMergeStream.start``.
 """
 
 from __future__ import annotations
@@ -31,14 +32,21 @@ def merge_streams(spark: SparkSession, folder: str, star: RunFolder) -> dict[str
 
 
 def run_merge_streams(spark: SparkSession, folder: str, which=("appointment", "billing"),
-                      trigger: str = merge.FIVE_MINUTES) -> tuple[RunFolder, dict]:
-    """Run the chosen merge streams side by side until the available changes are consumed."""
+                      trigger: str = "availableNow") -> tuple[RunFolder, dict]:
+    """Run the chosen merge streams side by side.
+
+    With ``availableNow`` both drain the available changes and stop; with a processing-time
+    interval they keep running until a change-free trigger has passed, then stop.
+    """
     star = build_star_schema(spark, folder)
     streams = merge_streams(spark, folder, star)
     running = [streams[w].start(spark, trigger=trigger) for w in which]
     try:
         for q in running:
-            q.processAllAvailable()
+            if trigger == "availableNow":
+                q.awaitTermination()
+            else:
+                q.processAllAvailable()
     finally:
         for q in running:
             q.stop()

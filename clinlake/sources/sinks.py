@@ -7,18 +7,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.session import dataset_tag, lake_root, new_run_id
 
 
 def write_parquet(df: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Write ``df`` to a new path and return it read back, with the row count observed during the write."""
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    rows = int(obs.get["rows"])
-    return df.sparkSession.read.parquet(path), rows
+    """Write ``df`` to a new path and return it read back with its row count.
+
+    The count of the written table comes from the Parquet footers, not from a data scan.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    out = df.sparkSession.read.parquet(path)
+    return out, out.count()
 
 
 def clustered(df: DataFrame, by: str) -> DataFrame:
