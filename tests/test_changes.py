@@ -149,3 +149,22 @@ def test_stream_equals_batch_and_survives_restart(spark, scratch):
     q = stream.start(spark, trigger="availableNow")
     q.awaitTermination()
     assert len(CommitLog(spark, f"{run}/state").entries()) == 3
+
+
+def test_stream_dedup_restart_emits_no_row_twice(spark, scratch):
+    from clinlake.streaming.monitor import change_volume, start_change_volume, start_dedup
+    run = os.path.join(scratch, f"dedup-{uuid.uuid4().hex[:8]}")
+    source = f"{run}/changes"
+    schema = spark.createDataFrame([], CHANGES).schema
+    _write_chunks(spark, source, [CHANGE_ROWS[:5]])
+    start_dedup(spark, source, schema, f"{run}/out", f"{run}/ck").awaitTermination()
+    # Redelivered copies arrive after the restart, together with new changes.
+    _write_chunks(spark, source, [CHANGE_ROWS[3:]])
+    start_dedup(spark, source, schema, f"{run}/out", f"{run}/ck").awaitTermination()
+    out = spark.read.parquet(f"{run}/out")
+    seqs = [r["seq"] for r in out.collect()]
+    assert sorted(seqs) == sorted({c[10] for c in CHANGE_ROWS})
+    start_change_volume(spark, "appointment", source, schema, "appt_id", f"{run}/vol", f"{run}/vck").awaitTermination()
+    volume = {(r["window_start"], r["action"]): (r["changes"], r["keys"]) for r in change_volume(spark.read.parquet(f"{run}/vol")).collect()}
+    assert volume[(at(0), "INSERT")] == (3, 3) and volume[(at(0), "DELETE")] == (1, 1)
+    assert volume[(at(10), "INSERT")] == (1, 1) and volume[(at(10), "DELETE")] == (1, 1)
