@@ -23,7 +23,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from clinlake.operators import changes as change_ops
 
@@ -42,17 +42,21 @@ class CommitLog:
         self.spark = spark
         self.path = f"{state_dir.rstrip('/')}/_commits"
 
+    SCHEMA = "batch_id long, changes_path string, snapshot_path string"
+
+    def create(self) -> None:
+        """Make the (empty) log, so that the first read finds it."""
+        self.spark.createDataFrame([], self.SCHEMA).write.mode("append").json(self.path)
+
     def entries(self) -> list:
         try:
-            return self.spark.read.schema("batch_id long, changes_path string, snapshot_path string").json(
-                self.path).collect()
+            return self.spark.read.schema(self.SCHEMA).json(self.path).collect()
         except AnalysisException:
             return []
 
     def commit(self, batch_id: int, changes_path: str, snapshot_path: str) -> None:
         row = [(int(batch_id), changes_path, snapshot_path)]
-        (self.spark.createDataFrame(row, "batch_id long, changes_path string, snapshot_path string")
-         .coalesce(1).write.mode("append").json(self.path))
+        self.spark.createDataFrame(row, self.SCHEMA).coalesce(1).write.mode("append").json(self.path)
 
     def latest_snapshot(self) -> str | None:
         entries = self.entries()
@@ -90,6 +94,9 @@ class FactMergeStream:
     def start(self, spark: SparkSession, trigger: str = FIVE_MINUTES,
               max_files_per_trigger: int | None = None) -> StreamingQuery:
         """Start the stream; ``trigger`` is a processing-time interval or ``"availableNow"``."""
+        log = CommitLog(spark, self.state_dir)
+        if not log.entries():
+            log.create()
         reader = spark.readStream.schema(self.schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
