@@ -19,7 +19,8 @@ def load_csv(spark: SparkSession, path: str, columns, tolerant: bool = True) ->
 
     With ``tolerant`` malformed records (wrong field count) are dropped and the load goes
     on. Spark only notices malformed records in the columns it parses; use
-    ``write_csv_staging`` to store the table with every column parsed.
+    ``write_csv_staging`` to store the table with every column parsed. Empty fields, quoted
+    or not, load as NULL here; ``sources.csv_lines`` keeps a quoted empty field as ``''``.
     """
     reader = (spark.read.schema(string_schema(columns))
               .option("header", True).option("quote", '"').option("escape", '"')

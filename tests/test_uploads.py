@@ -44,3 +44,22 @@ def test_manifest_counts_bytes_with_line_feeds(spark):
     df = lines(spark, ["ab", "é", ""], "x.csv")
     row = csv_lines.file_manifest(df).first()
     assert (row["lines"], row["bytes"]) == (3, 3 + 3 + 1)
+
+
+def test_tolerant_csv_file_load_skips_short_and_long_records(spark, scratch):
+    import os
+    import uuid
+
+    from clinlake.sources.files import list_files, write_csv_staging
+    folder = os.path.join(scratch, f"csv-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+    # Made-up upload file: two good records, one short and one long record.
+    with open(os.path.join(folder, "upload.csv"), "w") as fh:
+        fh.write("A,B,C\n1,x,\"q,1\"\n2,y\n3,z,w,extra\n4,,\"\"\n")
+    staged = write_csv_staging(spark, folder, ["a", "b", "c"], os.path.join(scratch, f"staged-{uuid.uuid4().hex[:8]}"))
+    assert staged.count() == len(staged.collect()) == 2
+    assert staged.select("a").count() == 2
+    got = {r["a"]: (r["b"], r["c"]) for r in staged.collect()}
+    assert got == {"1": ("x", "q,1"), "4": (None, None)}
+    listing = list_files(spark, folder, "*.csv").collect()
+    assert len(listing) == 1 and listing[0]["length"] > 0
