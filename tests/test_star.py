@@ -98,3 +98,15 @@ def test_insurance_share_is_null_when_total_is_zero(spark):
                                "bill_key long, bill_id string, patient_key long, bill_date date, net_amount decimal(18,2), payment_mode string")
     got = {r["payment_type"]: r for r in kpi.insurance_mix(fb).collect()}
     assert got["SELF_PAY"]["total_transactions"] == 1 and got["INSURANCE"]["revenue_percentage"] is None
+
+
+def test_masters_unique_and_keys_gap_free_on_odd_rows(spark, odd):
+    from clinlake.plans.context import StarBuild
+    b = StarBuild(spark, odd)
+    for df, key in ((b.patients_master, "patient_id"), (b.billing_master, "bill_id")):
+        assert df.groupBy(key).count().where("count > 1").count() == 0
+        assert df.where("rn <> 1").count() == 0
+    for df, key in ((b.dim_patient, "patient_key"), (b.dim_doctor, "doctor_key"), (b.fact_billing, "bill_key"),
+                    (b.fact_appointment, "appt_key")):
+        stats = df.agg(F.min(key), F.max(key), F.count_distinct(key), F.count(F.lit(1))).first()
+        assert stats[0] == 1 and stats[1] == stats[2] == stats[3]
