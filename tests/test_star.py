@@ -110,3 +110,13 @@ def test_masters_unique_and_keys_gap_free_on_odd_rows(spark, odd):
                     (b.fact_appointment, "appt_key")):
         stats = df.agg(F.min(key), F.max(key), F.count_distinct(key), F.count(F.lit(1))).first()
         assert stats[0] == 1 and stats[1] == stats[2] == stats[3]
+
+
+def test_rerun_writes_the_same_rows_and_keys(spark, small):
+    from collections import Counter
+
+    from clinlake.plans.batch import build_star_schema
+    first, second = build_star_schema(spark, small), build_star_schema(spark, small)
+    assert first.path != second.path
+    for name in ("dim_patient", "dim_doctor", "fact_appointment", "fact_billing"):
+        assert Counter(map(tuple, first.read(name).collect())) == Counter(map(tuple, second.read(name).collect()))
