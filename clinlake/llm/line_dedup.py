@@ -8,21 +8,16 @@ from pyspark.sql import functions as F
 from clinlake.llm.text import row_key
 
 WINDOW = 3
-#: Lines of more characters than this count as their sentences.
-LONG_LINE = 300
 #: Windows of fewer characters are common turns of phrase rather than a passage.
 MIN_CHARS = 40
 
 
 def split_lines(text: Column) -> Column:
-    """The lines of a text with their line ends; joined, they give the text again.
+    """The lines of a text with their ends; joined, they give the text again.
 
-    A line of over ``LONG_LINE`` characters is cut after its sentences, so that a passage is found
-    inside a paragraph too.
+    A clause counts as a line, so that a passage is found in the middle of a paragraph too.
     """
-    lines = F.split(F.coalesce(text, F.lit("")), r"(?<=\n)")
-    return F.flatten(F.transform(lines, lambda line: F.when(
-        F.length(line) > LONG_LINE, F.split(line, r"(?<=[.!?] )")).otherwise(F.array(line))))
+    return F.split(F.coalesce(text, F.lit("")), r"(?<=\n|[.!?,;:] )")
 
 
 def _windows(lines: DataFrame) -> DataFrame:
