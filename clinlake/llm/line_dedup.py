@@ -2,81 +2,89 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinlake.llm.text import row_key
+from clinlake.session import ensure_checkpoint_dir, new_run_id
 
 WINDOW = 3
 #: Windows of fewer characters are common turns of phrase rather than a passage.
 MIN_CHARS = 40
+_LAST = (1 << 63) - 1
 
 
 def split_lines(text: Column) -> Column:
-    """The lines of a text with their ends; joined, they give the text again.
+    """The lines of a text with the white space behind them; joined, they give the text again.
 
     A clause counts as a line, so that a passage is found in the middle of a paragraph too.
     """
-    return F.split(F.coalesce(text, F.lit("")), r"(?<=\n|[.!?,;:] )")
+    return F.split(F.coalesce(text, F.lit("")), r"(?<=\n|[.!?,;:] )(?=\S)")
 
 
-def _windows(lines: DataFrame) -> DataFrame:
-    """One row for each three neighbouring lines with text: doc_id, row_key, ``hash`` and ``at``.
+def _document(doc_id: Column) -> Column:
+    """Documents in their order; those without an id come last."""
+    return F.coalesce(doc_id.cast("long"), F.lit(_LAST))
 
-    ``at`` lists where these lines stand among all lines, as blank lines lie between some.
-    """
-    full = F.col("full")
-    numbered = lines.select("doc_id", "row_key", F.filter(
-        F.transform("lines", lambda line, i: F.struct(F.trim(F.regexp_replace(line, r"[\r\n\t]+", " ")).alias("line"),
-                                                      i.alias("at"))),
-        lambda x: x.line != "").alias("full"))
-    three = lambda i, name: [F.get(full, i + k)[name] for k in range(WINDOW)]
+
+def _text_key(text: Column) -> Column:
+    """Tells texts apart that share an id; its lower half is free for the place of a line."""
+    return F.shiftleft(F.hash(text).cast("long"), 32)
+
+
+def hash_windows(docs: DataFrame) -> DataFrame:
+    """One row for each three neighbouring lines: ``hash``, ``doc`` and ``place``, the text's key and first line."""
+    lines = docs.select(_document(F.col("doc_id")).alias("doc"), _text_key(F.col("text")).alias("key"),
+                        split_lines(F.col("text")).alias("lines"))
+    hashed = lines.select("doc", "key", F.transform("lines", lambda line: F.struct(
+        F.xxhash64(F.btrim(line, F.lit(" \t\r\n"))).alias("hash"), F.length(line).alias("chars"))).alias("lines"))
+    at = lambda i, k: F.get("lines", i + k)
     windows = F.transform(
-        F.slice(full, 1, F.greatest(F.size(full) - (WINDOW - 1), F.lit(0))),
-        lambda _, i: F.struct(F.xxhash64(*three(i, "line")).alias("hash"), F.array(*three(i, "at")).alias("at"),
-                              F.length(F.concat(*three(i, "line"))).alias("chars")))
-    return (numbered.select("doc_id", "row_key", F.explode(windows).alias("w"))
-            .select("doc_id", "row_key", "w.*").where(F.col("chars") >= MIN_CHARS).drop("chars"))
+        F.slice("lines", 1, F.greatest(F.size("lines") - (WINDOW - 1), F.lit(0))),
+        lambda first, i: F.when(first.chars + at(i, 1).chars + at(i, 2).chars >= MIN_CHARS,
+                                F.xxhash64(first.hash, at(i, 1).hash, at(i, 2).hash)))
+    return (hashed.select("doc", "key", F.posexplode(windows).alias("start", "hash")).where(F.col("hash").isNotNull())
+            .select("hash", "doc", F.col("key").bitwiseOR(F.col("start").cast("long")).alias("place")))
 
 
-def find_repeated_lines(docs: DataFrame) -> DataFrame:
-    """The lines to remove from each document: doc_id, row_key and ``repeated``, an array of places.
+def find_repeated_windows(windows: DataFrame) -> DataFrame:
+    """doc, key and ``starts`` of the windows that occurred before, in the order of documents and lines.
 
-    The first occurrence of a window in the order of doc_id and place stays. Counting is
-    pre-aggregated, and only windows that occur twice are joined back, so a passage that a third
-    of all documents share costs one row in each.
+    Counting is pre-aggregated, and only windows that occur twice go on, so a passage that a third
+    of all documents share costs one row in each of them.
     """
-    lines = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row_key"),
-                        split_lines(F.col("text")).alias("lines"))
-    windows = _windows(lines)
-    place = F.struct("doc_id", "row_key", F.get("at", F.lit(0)).alias("start"))
-    first = (windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where(F.col("first") != F.col("last")).select("hash", "first"))
-    later = windows.join(first, "hash").where(place != F.col("first"))
-    covered = later.select("doc_id", "row_key", F.explode("at").alias("at")).distinct()
-    return covered.groupBy("doc_id", "row_key").agg(F.collect_list("at").alias("repeated"))
+    repeated = windows.groupBy("hash").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n")).where(
+        F.col("n") > 1).select("hash", "first")
+    within = Window.partitionBy("hash", "doc").orderBy("place")
+    later = windows.join(repeated, "hash").withColumn("rank", F.rank().over(within)).where(
+        (F.col("doc") > F.col("first")) | (F.col("rank") > 1))
+    start = F.col("place").bitwiseAND(F.lit((1 << 32) - 1))
+    return later.groupBy("doc", (F.col("place") - start).alias("key")).agg(F.collect_set(start.cast("int")).alias("starts"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``removed_lines`` (long) beside it.
 
-    A passage is three or more neighbouring lines, blank ones aside, that occurred before in the
-    order of doc_id and place. Overlapping windows merge, so the whole passage goes. The first
-    occurrence of any line is never removed, so no line is lost from the corpus. Texts of fewer
-    than three lines and null texts stay as they are. Rows that repeat an id and text count as
-    one document and keep the same lines each. ``n_chars`` is brought up to date where it exists;
-    all other columns are returned as they are.
+    A passage is three or more neighbouring lines that occurred before in the order of doc_id and
+    place. Overlapping windows merge, so the whole passage goes. The first occurrence of any line is
+    never removed, so no line is lost from the corpus. Texts of fewer than three lines and null texts
+    stay as they are. Rows that repeat an id and text count as one document and keep the same lines
+    each. ``n_chars`` is brought up to date where it exists; other columns are returned as they are.
     """
-    found = find_repeated_lines(docs).select(
-        F.col("doc_id").alias("found_id"), F.col("row_key").alias("found_key"), "repeated")
-    whole = docs.select(F.struct("*").alias("doc"), split_lines(F.col("text")).alias("lines"))
-    joined = whole.join(found, F.col("doc.doc_id").eqNullSafe(F.col("found_id"))
-                        & (row_key(F.col("doc.doc_id"), F.col("doc.text")) == F.col("found_key")), "left")
-    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("repeated"))
-    left = F.array_join(F.transform(places, lambda i: F.get("lines", i)), "")
-    text = F.when(F.col("repeated").isNull(), F.col("doc.text")).otherwise(left)
-    cleaned = joined.select("doc", text.alias("cleaned"), F.coalesce(F.size("repeated"), F.lit(0)).alias("n"))
-    columns = {"text": F.col("cleaned"), "n_chars": F.length("cleaned").cast("long")}
+    spark = docs.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/{new_run_id('windows')}"
+    hash_windows(docs).write.parquet(path)  # read twice: hashing all lines again costs more than this table
+    found = find_repeated_windows(spark.read.parquet(path))
+    whole = docs.select(F.struct("*").alias("row"))
+    doc, key = _document(F.col("row.doc_id")), _text_key(F.col("row.text"))
+    joined = whole.join(found, (doc == F.col("doc")) & (key == F.col("key")), "left").select(
+        "row", "starts", F.when(F.col("starts").isNotNull(), split_lines(F.col("row.text"))).alias("lines"))
+    covered = F.flatten(F.transform("starts", lambda i: F.sequence(i, i + (WINDOW - 1))))
+    kept = joined.select("row", "lines", F.array_except(
+        F.sequence(F.lit(0), F.size("lines") - 1), covered).alias("kept"))
+    cleaned = kept.select(
+        "row", F.coalesce(F.array_join(F.transform("kept", lambda i: F.get("lines", i)), ""), "row.text").alias("text"),
+        F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).cast("long").alias("removed"))
+    columns = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cleaned.select(
-        *(columns.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns if c != "removed_lines"),
-        F.when(F.col("n") > 0, F.col("n")).otherwise(0).cast("long").alias("removed_lines"))
+        *(columns.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns if c != "removed_lines"),
+        F.when(F.col("removed") > 0, F.col("removed")).otherwise(0).cast("long").alias("removed_lines"))
