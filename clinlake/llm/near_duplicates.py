@@ -1,8 +1,8 @@
 """Near-duplicate texts by MinHash: bands propose pairs, odd sketches sift them, whole sets decide.
 
 A text is its set of word runs. Equal sets are one node from the start, and the members of a band's
-bucket are first compared with one of them only, so a group of thousands of copies costs a row for
-each. Only where a bucket still holds several groups after that, their members are compared.
+bucket are first compared with a few of them only, so a group of thousands of copies costs a few rows
+for each. Only where a bucket still holds several groups after that, their members are compared.
 """
 
 from __future__ import annotations
@@ -23,12 +23,15 @@ RUN = 5
 SIMILARITY_PERCENT = 80
 #: Sets of similarity 0.8 share one of 32 bands of 5 samples, but for 3 pairs in a million.
 BANDS, ROWS = 32, 5
-SAMPLES = BANDS * ROWS
-SKETCH_BITS = 1024
-#: The sketch estimate below which a pair is passed over: at 0.8, over six standard errors away.
-SIFTED_BELOW = 0.6
+#: Samples behind a sketch; the bands take the first of them.
+SAMPLES = 640
+SKETCH_BITS = 2048
+#: The sketch estimate below which a pair is passed over: at 0.8, about five standard errors away.
+SIFTED_BELOW = 0.72
 _ONE = np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Members of a bucket that all others are compared with first. A text that misses one often meets another.
+HUBS = 4
 #: Hashes that a worker holds at a time, so that they stay in its cache.
 _BLOCK = 1 << 16
 
@@ -48,7 +51,7 @@ def minhash(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def band_keys(samples: np.ndarray) -> np.ndarray:
     """One hash per band of each row; equal only where all samples of the same band are."""
     keys = np.arange(BANDS, dtype=np.uint64) * _MIX + np.zeros((len(samples), 1), np.uint64)
-    for row in samples.reshape(-1, BANDS, ROWS).transpose(2, 0, 1):
+    for row in samples[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS).transpose(2, 0, 1):
         keys = (keys ^ row) * _MIX
         keys ^= keys >> np.uint64(29)
     return keys
@@ -56,10 +59,10 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
 
 def odd_sketches(samples: np.ndarray) -> np.ndarray:
     """Folds each row's samples into a bitmap that keeps the parity of how many fell on each bit."""
-    place = (samples + np.arange(SAMPLES, dtype=np.uint64) * _MIX) * _MIX >> np.uint64(64 - 10)
-    bits = np.zeros((len(samples), SKETCH_BITS), np.uint8)
-    np.bitwise_xor.at(bits, (np.arange(len(samples))[:, None], place.astype(np.int64)), 1)
-    return np.packbits(bits, axis=1).view(np.uint64)
+    place = (samples + np.arange(SAMPLES, dtype=np.uint64) * _MIX) * _MIX % np.uint64((1 << 61) - 1) % np.uint64(SKETCH_BITS)
+    place = place.astype(np.int64) + np.arange(len(samples))[:, None] * SKETCH_BITS
+    fallen = np.bincount(place.ravel(), minlength=len(samples) * SKETCH_BITS).reshape(-1, SKETCH_BITS)
+    return np.packbits((fallen & 1).astype(np.uint8), axis=1).view(np.uint64)
 
 
 def _blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -109,8 +112,8 @@ def shingle_sets(docs: DataFrame, run: int) -> DataFrame:
 
 def _estimate(one: Column, other: Column) -> Column:
     """The similarity that two odd sketches suggest, from the number of bits in which they differ."""
-    differing = F.aggregate(F.zip_with(one, other, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0),
-                            lambda total, n: total + n)
+    differing = sum((F.bit_count(F.get(one, F.lit(k)).bitwiseXOR(F.get(other, F.lit(k))))
+                     for k in range(SKETCH_BITS // 64)), F.lit(0))
     left = F.greatest(1 - 2 * differing / SKETCH_BITS, F.lit(1e-9))
     return 1 + F.log(left) * SKETCH_BITS / (4 * SAMPLES)
 
@@ -153,11 +156,14 @@ def group_near_duplicates(docs: DataFrame, run: int = RUN, percent: int = SIMILA
     copies = named.where(F.col("doc_id") != F.col("node")).select(F.col("doc_id").alias("src"), F.col("node").alias("dst"))
 
     buckets = first.select("node", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where(
-        F.col("hub") < F.col("last")).select("bucket", "hub")
-    held = buckets.join(shared, "bucket").checkpoint()
-    stars = held.where(F.col("node") != F.col("hub")).select(
-        F.col("node").alias("src"), F.col("hub").alias("dst")).distinct()
+    order = [F.xxhash64("node", F.lit(k)) for k in range(HUBS)]
+    shared = buckets.groupBy("bucket").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"),
+        *(F.min_by("node", by).alias(f"hub{k}") for k, by in enumerate(order))).where(F.col("low") < F.col("high"))
+    held = buckets.join(shared, "bucket").select(
+        "bucket", "node", F.array_distinct(F.array(*(f"hub{k}" for k in range(HUBS)))).alias("hubs")).checkpoint()
+    stars = held.select("node", F.explode("hubs").alias("hub")).where(F.col("node") != F.col("hub")).select(
+        F.least("node", "hub").alias("src"), F.greatest("node", "hub").alias("dst")).distinct()
     linked = _confirm(_sift(stars, first), docs, run, percent).checkpoint()
     groups = connected_components(linked)
 
@@ -171,9 +177,8 @@ def group_near_duplicates(docs: DataFrame, run: int = RUN, percent: int = SIMILA
                       & (F.col("one.group") < F.col("other.group"))
                       & (_estimate(F.col("one.sketch"), F.col("other.sketch")) >= SIFTED_BELOW)).select(
         F.col("one.node").alias("src"), F.col("other.node").alias("dst")).distinct()
-    tried = stars.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
     across = across.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).join(
-        tried, ["src", "dst"], "left_anti").checkpoint()
+        stars, ["src", "dst"], "left_anti").checkpoint()
     links = linked.union(_confirm(across, docs, run, percent)).union(copies)
     components = connected_components(links)
     found = sets.select("doc_id", F.size("shingles").cast("long").alias("n_shingles")).join(

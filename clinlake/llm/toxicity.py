@@ -92,10 +92,13 @@ class ToxicityModel:
                        if self.evidence(len(words), [s]) > 0]
 
 
+def _beginnings(words: Column, length: int) -> Column:
+    long_enough = F.filter(words, lambda word: F.length(word) >= length)
+    return F.transform(long_enough, lambda word: F.concat(F.substring(word, 1, length), F.lit("*")))
+
+
 def _units(words: Column) -> Column:
-    stems = [F.transform(F.filter(words, lambda w, n=n: F.length(w) >= n),
-                         lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("*"))) for n in STEMS]
-    return F.array_distinct(F.concat(words, *stems))
+    return F.array_distinct(F.concat(words, *(_beginnings(words, n) for n in STEMS)))
 
 
 def _weigh_words(labelled: DataFrame) -> ToxicityModel:
