@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinlake.operators import approx, kpi
+from clinlake.operators import approx, kpi, visits
 from clinlake.plans.context import StarBuild
 
 
@@ -60,3 +60,15 @@ def distinct_patients_by_department_approx(spark: SparkSession, folder: str) ->
 
 def bill_value_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return approx.bill_value_quantiles_approx(StarBuild(spark, folder).billing_master)
+
+
+def dept_appt_summary_exact(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.dept_appt_summary_exact(StarBuild(spark, folder).appointments)
+
+
+def daily_opd_trend_exact(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.daily_opd_trend_exact(StarBuild(spark, folder).appointments)
+
+
+def readmission_within_30_days(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.readmission_within_30_days(StarBuild(spark, folder).appointments)
