@@ -23,8 +23,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leaves each passage in the first document that holds it."""
-    return remove_repeated_lines(docs).select(*docs.columns)
+    """Leaves each passage in the first document that holds it, and drops documents that held nothing else."""
+    cut = remove_repeated_lines(docs)
+    return cut.where((F.col("removed_lines") == 0) | (F.trim("text") != "")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
