@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.llm.text import NON_WORD, lower_ascii, row_key, run_hashes, split_words
+from clinlake.session import ensure_checkpoint_dir
 
 SPAN = 10
 GRAM = 5
@@ -82,7 +83,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", _words(F.col("text")).alias("words"))
     texts = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row_key"),
                         _words(F.col("text")).alias("words"))
-    spans = find_shared_spans(texts, items)
+    ensure_checkpoint_dir(docs.sparkSession)
+    spans = find_shared_spans(texts, items).checkpoint()  # read twice, and far smaller than the texts
     keys = ["doc_id", "row_key"]
     before = Window.partitionBy(*keys).orderBy("first", "end").rowsBetween(Window.unboundedPreceding, -1)
     places = spans.groupBy(*keys, "first").agg(F.max(F.col("first") + F.col("length")).alias("end"))
