@@ -28,6 +28,8 @@ SAMPLES = 640
 SKETCH_BITS = 2048
 #: The sketch estimate below which a pair is passed over: at 0.8, about five standard errors away.
 SIFTED_BELOW = 0.72
+#: Members of a bucket are first compared by so many words of their sketches, with as wide a margin for the larger error.
+FIRST_WORDS, FIRST_SIFTED_BELOW = 16, 0.69
 _ONE = np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Members of a bucket that all others are compared with first. A text that misses one often meets another.
@@ -110,11 +112,10 @@ def shingle_sets(docs: DataFrame, run: int) -> DataFrame:
         F.array_distinct(run_hashes(F.col("words"), run))).alias("shingles"))
 
 
-def _estimate(one: Column, other: Column) -> Column:
-    """The similarity that two odd sketches suggest, from the number of bits in which they differ."""
-    differing = sum((F.bit_count(F.get(one, F.lit(k)).bitwiseXOR(F.get(other, F.lit(k))))
-                     for k in range(SKETCH_BITS // 64)), F.lit(0))
-    left = F.greatest(1 - 2 * differing / SKETCH_BITS, F.lit(1e-9))
+def _estimate(one: Column, other: Column, words: int = SKETCH_BITS // 64) -> Column:
+    """The similarity that the first ``words`` of two odd sketches suggest, from the share of bits that differ."""
+    differing = sum((F.bit_count(F.get(one, F.lit(k)).bitwiseXOR(F.get(other, F.lit(k)))) for k in range(words)), F.lit(0))
+    left = F.greatest(1 - 2 * differing / (64 * words), F.lit(1e-9))
     return 1 + F.log(left) * SKETCH_BITS / (4 * SAMPLES)
 
 
@@ -171,15 +172,18 @@ def group_near_duplicates(docs: DataFrame, run: int = RUN, percent: int = SIMILA
     grouped = held.join(groups, "node", "left").select("bucket", "node", group.alias("group"))
     mixed = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where(
         F.col("low") < F.col("high")).select("bucket")
-    apart = grouped.join(mixed, "bucket").join(first.select("node", "sketch"), "node")
+    apart = grouped.join(mixed, "bucket").join(first, "node")
     one, other = apart.alias("one"), apart.alias("other")
+    # of the buckets that two texts share, one alone proposes the pair
+    shared_bucket = F.array_min(F.array_intersect("one.bands", "other.bands"))
     across = one.join(other, (F.col("one.bucket") == F.col("other.bucket"))
                       & (F.col("one.group") < F.col("other.group"))
-                      & (_estimate(F.col("one.sketch"), F.col("other.sketch")) >= SIFTED_BELOW)).select(
-        F.col("one.node").alias("src"), F.col("other.node").alias("dst")).distinct()
+                      & (_estimate(F.col("one.sketch"), F.col("other.sketch"), FIRST_WORDS) >= FIRST_SIFTED_BELOW)
+                      & (F.col("one.bucket") == shared_bucket)).select(
+        F.col("one.node").alias("src"), F.col("other.node").alias("dst"))
     across = across.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).join(
-        stars, ["src", "dst"], "left_anti").checkpoint()
-    links = linked.union(_confirm(across, docs, run, percent)).union(copies)
+        stars, ["src", "dst"], "left_anti")
+    links = linked.union(_confirm(_sift(across, first).checkpoint(), docs, run, percent)).union(copies)
     components = connected_components(links)
     found = sets.select("doc_id", F.size("shingles").cast("long").alias("n_shingles")).join(
         components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
