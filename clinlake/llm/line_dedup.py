@@ -61,6 +61,13 @@ def find_repeated_windows(windows: DataFrame) -> DataFrame:
     return later.groupBy("doc", (F.col("place") - start).alias("key")).agg(F.collect_set(start.cast("int")).alias("starts"))
 
 
+def _without_covered(parts: Column) -> Column:
+    """The text of the ``lines`` whose places aren't ``covered``, and how many others there are."""
+    kept = F.array_except(F.sequence(F.lit(0), F.size(parts.lines) - 1), parts.covered)
+    return F.struct(F.array_join(F.transform(kept, lambda i: F.get(parts.lines, i)), "").alias("text"),
+                    (F.size(parts.lines) - F.size(kept)).alias("removed"))
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``removed_lines`` (long) beside it.
 
@@ -76,15 +83,15 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     found = find_repeated_windows(spark.read.parquet(path))
     whole = docs.select(F.struct("*").alias("row"))
     doc, key = _document(F.col("row.doc_id")), _text_key(F.col("row.text"))
-    joined = whole.join(found, (doc == F.col("doc")) & (key == F.col("key")), "left").select(
-        "row", "starts", F.when(F.col("starts").isNotNull(), split_lines(F.col("row.text"))).alias("lines"))
     covered = F.flatten(F.transform("starts", lambda i: F.sequence(i, i + (WINDOW - 1))))
-    kept = joined.select("row", "lines", F.array_except(
-        F.sequence(F.lit(0), F.size("lines") - 1), covered).alias("kept"))
-    cleaned = kept.select(
-        "row", F.coalesce(F.array_join(F.transform("kept", lambda i: F.get("lines", i)), ""), "row.text").alias("text"),
-        F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).cast("long").alias("removed"))
+    parts = F.struct(split_lines(F.col("row.text")).alias("lines"), covered.alias("covered"))
+    # Bound to a lambda's variable, the lines are split once a text. As a column they would be split again for
+    # each line if a caller filters the result, since the optimizer copies columns into such a filter.
+    cut = F.get(F.transform(F.array(parts), _without_covered), F.lit(0))
+    cleaned = whole.join(found, (doc == F.col("doc")) & (key == F.col("key")), "left").select(
+        "row", F.when(F.col("starts").isNotNull(), cut).alias("cut")).select(
+        "row", F.coalesce("cut.text", "row.text").alias("text"), F.coalesce("cut.removed", F.lit(0)).alias("removed"))
     columns = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cleaned.select(
         *(columns.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns if c != "removed_lines"),
-        F.when(F.col("removed") > 0, F.col("removed")).otherwise(0).cast("long").alias("removed_lines"))
+        F.col("removed").cast("long").alias("removed_lines"))
