@@ -51,7 +51,9 @@ class CommitLog:
     def entries(self) -> list:
         try:
             return self.spark.read.schema(self.SCHEMA).json(self.path).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
 
     def commit(self, batch_id: int, changes_path: str, snapshot_path: str) -> None:
@@ -82,6 +84,11 @@ class FactMergeStream:
         done = log.entries()
         if any(e.batch_id == batch_id for e in done):
             return
+        lost = set(range(batch_id)) - {e.batch_id for e in done}
+        if lost:
+            raise RuntimeError(f"{log.path} lacks {len(lost)} of the {batch_id} batches before this one; "
+                               "a snapshot without their changes would be wrong. Restore the log, or start "
+                               "again with a new state folder.")
         attempt = uuid.uuid4().hex
         changes_path = f"{self.state_dir}/changes/batch={batch_id}/{attempt}"
         batch.dropDuplicates(["seq"]).write.mode("errorifexists").parquet(changes_path)

@@ -5,10 +5,11 @@ import os
 import uuid
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from clinlake.operators.changes import capture_changes, merge_appointment_changes, merge_batch_log, APPOINTMENT_MERGE
-from clinlake.streaming.merge import appointment_merge_stream, CommitLog
+from clinlake.streaming.merge import appointment_merge_stream, CommitLog, FactMergeStream
 
 FACT = "appt_key long, appt_id string, patient_key long, doctor_key long, appt_date date, slot string, status string"
 CHANGES = ("appt_id string, appt_date date, patient_id string, doctor_id string, doctor_name string, department string, "
@@ -168,3 +169,14 @@ def test_stream_dedup_restart_emits_no_row_twice(spark, scratch):
     volume = {(r["window_start"], r["action"]): (r["changes"], r["keys"]) for r in change_volume(spark.read.parquet(f"{run}/vol")).collect()}
     assert volume[(at(0), "INSERT")] == (3, 3) and volume[(at(0), "DELETE")] == (1, 1)
     assert volume[(at(10), "INSERT")] == (1, 1) and volume[(at(10), "DELETE")] == (1, 1)
+
+
+def test_stream_stops_when_its_commit_log_is_lost(spark, scratch):
+    feed = spark.createDataFrame([(1, "x")], "seq long, value string")
+    stream = FactMergeStream("lost_log", "", feed.schema, f"{scratch}/lost-log", lambda _, consumed: consumed)
+    stream._apply(feed, 0)
+    stream._apply(feed.selectExpr("seq + 1 AS seq", "value"), 1)
+    assert stream.current(spark, feed).count() == 2
+    emptied = FactMergeStream("lost_log", "", feed.schema, f"{scratch}/lost-log-emptied", stream.merge)
+    with pytest.raises(RuntimeError, match="lacks 2 of the 2 batches"):
+        emptied._apply(feed, 2)
