@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from clinlake.session import ensure_checkpoint_dir, new_run_id
 
 WINDOW = 3
-#: Windows of fewer characters are common turns of phrase rather than a passage.
+#: Passages of fewer characters are common turns of phrase. Each line counts with one character of white space.
 MIN_CHARS = 40
+#: Bits of a window's place that hold its number of lines; those above hold its first line.
+_SIZE_BITS = 5
 _LAST = (1 << 63) - 1
 
 
@@ -31,23 +33,52 @@ def _text_key(text: Column) -> Column:
     return F.shiftleft(F.hash(text).cast("long"), 32)
 
 
+def _grow(hash_: Column, chars: Column, others: Column) -> Column:
+    """Adds as many of the lines ``others`` to a window as bring it to ``MIN_CHARS``: its ``hash``, ``chars`` and ``size``."""
+    start = F.struct(hash_.alias("hash"), chars.alias("chars"), F.lit(WINDOW).alias("size"))
+    return F.aggregate(others, start, lambda grown, line: F.when(grown.chars < MIN_CHARS, F.struct(
+        F.xxhash64(grown.hash, line.hash).alias("hash"), (grown.chars + line.chars).alias("chars"),
+        (grown["size"] + 1).alias("size"))).otherwise(grown))
+
+
 def hash_windows(docs: DataFrame) -> DataFrame:
-    """One row for each three neighbouring lines: ``hash``, ``doc`` and ``place``, the text's key and first line."""
+    """One row for each window of neighbouring lines: ``hash``, ``doc`` and ``place``, the text's key, first line and size.
+
+    A window has three lines. Where these are shorter than ``MIN_CHARS``, two windows take its place: one
+    grows to the right and one to the left until they are long enough. So each line of a passage that is
+    long enough lies in a window within the passage, however short its lines are.
+    """
     lines = docs.select(_document(F.col("doc_id")).alias("doc"), _text_key(F.col("text")).alias("key"),
                         split_lines(F.col("text")).alias("lines"))
+    trimmed = lambda line: F.btrim(line, F.lit(" \t\r\n"))
     hashed = lines.select("doc", "key", F.transform("lines", lambda line: F.struct(
-        F.xxhash64(F.btrim(line, F.lit(" \t\r\n"))).alias("hash"), F.length(line).alias("chars"))).alias("lines"))
+        F.xxhash64(trimmed(line)).alias("hash"), (F.length(trimmed(line)) + 1).alias("chars"))).alias("lines"))
     at = lambda i, k: F.get("lines", i + k)
-    windows = F.transform(
-        F.slice("lines", 1, F.greatest(F.size("lines") - (WINDOW - 1), F.lit(0))),
-        lambda first, i: F.when(first.chars + at(i, 1).chars + at(i, 2).chars >= MIN_CHARS,
-                                F.xxhash64(first.hash, at(i, 1).hash, at(i, 2).hash)))
-    return (hashed.select("doc", "key", F.posexplode(windows).alias("start", "hash")).where(F.col("hash").isNotNull())
-            .select("hash", "doc", F.col("key").bitwiseOR(F.col("start").cast("long")).alias("place")))
+    window = lambda hash_, first, size: F.struct(
+        hash_.alias("hash"), (F.shiftleft(first.cast("long"), _SIZE_BITS) + size).alias("place"))
+
+    def find(first: Column, i: Column) -> Column:
+        second, last = at(i, 1), at(i, 2)
+        chars = first.chars + second.chars + last.chars
+        missing = F.shiftright(MIN_CHARS + 1 - chars, 1)  # lines at most, as each has two characters or more
+        right = _grow(F.xxhash64(first.hash, second.hash, last.hash), chars, F.slice("lines", i + WINDOW + 1, missing))
+        left = _grow(F.xxhash64(last.hash, second.hash, first.hash, F.lit("left")), chars,
+                     F.reverse(F.slice("lines", F.greatest(i - missing, F.lit(0)) + 1, F.least(i, missing))))
+        # "left" in the hash keeps a list from matching its reverse. A window that is long enough without its last
+        # line is new; any other is found by growing to the right from its first line.
+        return F.when(chars >= MIN_CHARS, F.array(window(F.xxhash64(first.hash, second.hash, last.hash), i, F.lit(WINDOW)))
+                      ).otherwise(F.concat(
+            F.transform(F.array(right), lambda w: F.when(w.chars >= MIN_CHARS, window(w.hash, i, w["size"]))),
+            F.transform(F.array(left), lambda w: F.when(
+                w.chars - last.chars >= MIN_CHARS, window(w.hash, i + WINDOW - w["size"], w["size"])))))
+
+    windows = F.flatten(F.transform(F.slice("lines", 1, F.greatest(F.size("lines") - (WINDOW - 1), F.lit(0))), find))
+    return (hashed.select("doc", "key", F.explode(windows).alias("window")).where(F.col("window").isNotNull())
+            .select("window.hash", "doc", F.col("key").bitwiseOR(F.col("window.place")).alias("place")))
 
 
 def find_repeated_windows(windows: DataFrame) -> DataFrame:
-    """doc, key and ``starts`` of the windows that occurred before, in the order of documents and lines.
+    """doc, key and ``found``, first line and size, of the windows that occurred before, in the order of documents and lines.
 
     Counting is pre-aggregated, and only windows that occur twice go on, so a passage that a third
     of all documents share costs one row in each of them.
@@ -57,8 +88,8 @@ def find_repeated_windows(windows: DataFrame) -> DataFrame:
     within = Window.partitionBy("hash", "doc").orderBy("place")
     later = windows.join(repeated, "hash").withColumn("rank", F.rank().over(within)).where(
         (F.col("doc") > F.col("first")) | (F.col("rank") > 1))
-    start = F.col("place").bitwiseAND(F.lit((1 << 32) - 1))
-    return later.groupBy("doc", (F.col("place") - start).alias("key")).agg(F.collect_set(start.cast("int")).alias("starts"))
+    window = F.col("place").bitwiseAND(F.lit((1 << 32) - 1))
+    return later.groupBy("doc", (F.col("place") - window).alias("key")).agg(F.collect_set(window).alias("found"))
 
 
 def _without_covered(parts: Column) -> Column:
@@ -72,7 +103,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``removed_lines`` (long) beside it.
 
     A passage is three or more neighbouring lines that occurred before in the order of doc_id and
-    place. Overlapping windows merge, so the whole passage goes. The first occurrence of any line is
+    place, ``MIN_CHARS`` long together. Overlapping windows merge, so the whole passage goes. The first occurrence of any line is
     never removed, so no line is lost from the corpus. Texts of fewer than three lines and null texts
     stay as they are. Rows that repeat an id and text count as one document and keep the same lines
     each. ``n_chars`` is brought up to date where it exists; other columns are returned as they are.
@@ -83,13 +114,14 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     found = find_repeated_windows(spark.read.parquet(path))
     whole = docs.select(F.struct("*").alias("row"))
     doc, key = _document(F.col("row.doc_id")), _text_key(F.col("row.text"))
-    covered = F.flatten(F.transform("starts", lambda i: F.sequence(i, i + (WINDOW - 1))))
+    first, size = lambda w: F.shiftright(w, _SIZE_BITS).cast("int"), lambda w: (w % (1 << _SIZE_BITS)).cast("int")
+    covered = F.flatten(F.transform("found", lambda w: F.sequence(first(w), first(w) + size(w) - 1)))
     parts = F.struct(split_lines(F.col("row.text")).alias("lines"), covered.alias("covered"))
     # Bound to a lambda's variable, the lines are split once a text. As a column they would be split again for
     # each line if a caller filters the result, since the optimizer copies columns into such a filter.
     cut = F.get(F.transform(F.array(parts), _without_covered), F.lit(0))
     cleaned = whole.join(found, (doc == F.col("doc")) & (key == F.col("key")), "left").select(
-        "row", F.when(F.col("starts").isNotNull(), cut).alias("cut")).select(
+        "row", F.when(F.col("found").isNotNull(), cut).alias("cut")).select(
         "row", F.coalesce("cut.text", "row.text").alias("text"), F.coalesce("cut.removed", F.lit(0)).alias("removed"))
     columns = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cleaned.select(

@@ -123,6 +123,17 @@ def test_repeated_passage_stays_in_its_first_document(spark):
                                        (None, "Alone. ")])
 
 
+def test_long_passage_of_short_lines_goes_and_short_phrases_stay(spark):
+    passage = "Go up, sit, eat, a jar of red jam, nap, run, hop, dig, a big old hen, try. "
+    phrase = "Yes, no, yes. "
+    digits = ", ".join("00010111001101000") + "."  # its triples recur, no long run of it does
+    rows = [(1, "Some own words here. " + passage + phrase + "End of one."), (2, phrase + "And others there. " + passage + "Last."),
+            (3, passage.replace(", ", ",\n")), (4, digits),
+            (5, "ab, cd, ef, gh, ij, kl, mn, op, qr, st, uv, wx, "), (6, "wx, uv, st, qr, op, mn, kl, ij, gh, ef, cd, ab, ")]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: phrase + "And others there. Last.", 3: "", **dict(rows[3:])}
+
+
 def test_near_duplicates_match_brute_force(spark, docs):
     sets = collections.defaultdict(set)
     for row in docs.where("doc_id is not null").collect():
