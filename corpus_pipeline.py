@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm.decontamination import SPAN, find_contamination
+from clinlake.llm.decontamination import find_contamination
 from clinlake.llm.languages import fit_language_model, identify_languages
 from clinlake.llm.line_dedup import remove_repeated_lines
 from clinlake.llm.near_duplicates import group_near_duplicates
@@ -35,9 +35,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that hold ten neighbouring words of a benchmark text."""
+    """Drops documents that hold ten neighbouring words of a benchmark text, or all words of a shorter one."""
     found = find_contamination(docs, read_table(spark, folder, "benchmark"))
-    leaked = found.where(F.col("n_hit") >= SPAN).select("doc_id")
+    leaked = found.where("contaminated").select("doc_id")
     return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
 
 

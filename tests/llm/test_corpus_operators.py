@@ -18,6 +18,7 @@ from clinlake.llm.token_counts import count_tokens
 from clinlake.llm.tokenizer import default_path
 from clinlake.llm.toxicity import fit_toxicity_model, score_toxicity
 from clinlake.llm.url_filter import UrlRule, judge_urls
+from corpus_pipeline import drop_benchmark_leaks
 
 SCHEMA = "doc_id long, text string, lang string, kept string"  # ``kept`` clashes with a result's name
 WORDS = "river stone garden winter music paper window silver market yellow bridge simple corner letter".split()
@@ -92,6 +93,13 @@ def test_contamination_matches_brute_force(spark, docs):
     assert sorted(got) == sorted(expected)
 
 
+def test_documents_with_a_whole_short_benchmark_text_are_dropped(spark, scratch):
+    items = spark.createDataFrame([(1, "seven brown foxes jump")], "item_id long, text string")
+    items.write.parquet(f"{scratch}/short-items/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "Then seven brown foxes jump over."), (2, "Then seven foxes jump.")], "doc_id long, text string")
+    assert [r.doc_id for r in drop_benchmark_leaks(spark, docs, f"{scratch}/short-items").collect()] == [2]
+
+
 def test_quality_counts_match_plain_python(spark, docs):
     for text, row in zip([r.text or "" for r in docs.collect()], apply_quality_rules(docs).collect()):
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
