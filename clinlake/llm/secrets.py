@@ -28,6 +28,7 @@ DICTIONARY = (
 #: Names that stand before credentials.
 SECRET_NAMES = ("access", "auth", "bearer", "credential", "key", "passphrase", "passwd", "password", "pwd", "secret",
                 "token")
+_NAME = rf"(?i)(?:{'|'.join(SECRET_NAMES)})[\w.\-]*[\"']?"
 FEATURES = ("length", "digits", "capitals", "transitions", "distinct_characters", "hexadecimal", "dictionary_coverage",
             "path_marks", "named", "named_nearby")
 
@@ -35,12 +36,20 @@ FEATURES = ("length", "digits", "capitals", "transitions", "distinct_characters"
 def find_candidates(docs: DataFrame) -> DataFrame:
     """The words of ``docs`` (doc_id, text) that may hold a secret: doc_id, at, word, before and after.
 
-    These are words of ``LEAST_LENGTH`` characters or more with a digit, or all in capitals. ``at``
-    is the word's place in the text, from 0; ``before`` holds the two words in front of it.
+    These are words of ``LEAST_LENGTH`` characters or more with a digit, or all in capitals, and words
+    of any kind behind one of ``SECRET_NAMES`` with ``=`` or ``:``, in the same word or up to two words
+    on. ``at`` is the word's place in the text, from 0; ``before`` holds the two words in front of it.
     """
     words = docs.select("doc_id", F.split("text", WHITESPACE).alias("words"))
     maybe = lambda w: (F.length(w) >= LEAST_LENGTH) & F.regexp_like(w, F.lit(r"[0-9]|^[^a-z]*[A-Z]{16}[^a-z]*$"))
     places = F.array_compact(F.transform("words", lambda w, i: F.when(maybe(w), i)))
+    names = F.array_compact(F.transform("words", lambda w, i: F.when(F.contains(w, F.lit("=")) | F.contains(w, F.lit(":")), F.when(
+        F.regexp_like(w, F.lit(f"{_NAME}[=:]"))
+        | (F.regexp_like(w, F.lit("^[=:]")) & F.regexp_like(F.get("words", i - 1), F.lit(f"{_NAME}$"))), i))))
+    ends = lambda i: F.regexp_like(F.get("words", i), F.lit(r"[=:][\"'(\[]*$")).cast("int")
+    behind = F.filter(F.flatten(F.transform(names, lambda i: F.sequence(i + ends(i), i + 2 * ends(i)))),
+                      lambda i: F.coalesce(_value(F.get("words", i)), F.lit("")) != "")
+    places = F.array_distinct(F.concat(places, behind))
     near = lambda k: F.coalesce(F.get("words", F.col("at") + k), F.lit(""))
     return words.select("doc_id", "words", F.explode(places).alias("at")).select(
         "doc_id", "at", near(0).alias("word"), F.concat_ws(" ", near(-2), near(-1)).alias("before"), near(1).alias("after"))
@@ -48,7 +57,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
 
 def _value(word: Column) -> Column:
     """What stands behind a name and its ``=`` or ``:``, without quotes and closing marks."""
-    return F.regexp_replace(F.regexp_replace(word, r"^[\"'(\[]*(?:[A-Za-z_.\-]+[\"']?[=:])?[\"']*", ""), r"[\"')\],;.!?]+$", "")
+    return F.regexp_replace(F.regexp_replace(word, r"^[\"'(\[]*(?:(?:[A-Za-z_.\-]+[\"']?)?[=:])?[\"']*", ""), r"[\"')\],;.!?]+$", "")
 
 
 def describe_candidates(candidates: DataFrame) -> DataFrame:
@@ -91,12 +100,12 @@ def fit_secret_filter(labelled: DataFrame, max_findings: int = MAX_TRAINING_FIND
 def scan_secrets(docs: DataFrame, model: PipelineModel, threshold: float = 0.5) -> DataFrame:
     """Every candidate in ``docs`` (doc_id, text) with the forest's verdict.
 
-    Returns doc_id, at, masked (four characters and the length), sha256, probability and is_secret.
+    Returns doc_id, at, masked (a third of the value, four characters at most, and its length), sha256, probability and is_secret.
     Null and empty texts have no candidates. Repeated rows are reported each; other columns aren't read.
     """
     judged = model.transform(describe_candidates(find_candidates(docs)))
     probability = F.get(vector_to_array("probability"), F.lit(1))
     return judged.select(
-        "doc_id", "at", F.concat(F.substring("value", 1, 4), F.lit("*"), F.length("value").cast("string")).alias("masked"),
+        "doc_id", "at", F.concat(F.expr("left(value, least(4, length(value) div 3))"), F.lit("*"), F.length("value").cast("string")).alias("masked"),
         F.sha2("value", 256).alias("sha256"), probability.alias("probability"),
         (probability >= threshold).alias("is_secret"))

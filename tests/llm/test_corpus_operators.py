@@ -13,7 +13,7 @@ from clinlake.llm.line_dedup import remove_repeated_lines
 from clinlake.llm.near_duplicates import group_near_duplicates
 from clinlake.llm.packing import pack_documents, plan_best_fit
 from clinlake.llm.quality_rules import apply_quality_rules
-from clinlake.llm.secrets import fit_secret_filter, scan_secrets
+from clinlake.llm.secrets import find_candidates, fit_secret_filter, scan_secrets
 from clinlake.llm.token_counts import count_tokens
 from clinlake.llm.tokenizer import default_path
 from clinlake.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -203,3 +203,12 @@ def test_forest_keeps_secrets_and_drops_addresses(spark):
     rows = [(1, f"please set token={key()} today"), (2, "see http://www.example.org/page77/image.html there"), (3, None), (4, "")]
     found = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
     assert [(r.doc_id, r.is_secret) for r in sorted(found)] == [(1, True), (2, False)]
+
+
+def test_short_words_behind_the_name_of_a_secret_are_judged(spark):
+    # All credentials here are made up for this test.
+    texts = ["set password=correcthorse now", "password: hunter22", "my password = hunter22", 'the "token" :hunter22', "see: hunter22",
+             "a key: ", None]
+    found = find_candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.word) for r in found) == [
+        (0, "password=correcthorse"), (1, "hunter22"), (2, "hunter22"), (3, ":hunter22")]
