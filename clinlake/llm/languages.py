@@ -18,8 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ORDER = 4
-#: Labelled texts that a model is fitted on at most; about; they are drawn evenly from all rows.
+#: Labelled texts that are drawn evenly from all rows to fit a model on, about.
 MAX_TRAINING_TEXTS = 20_000
+#: Of a language with fewer among them, about so many are drawn, or all that there are.
+LEAST_TEXTS_PER_LANGUAGE = 2_000
+#: Languages with fewer labelled texts learn from all of them and reject none.
+LEAST_TO_CALIBRATE = 20
 SEED = 7
 #: One labelled text in so many is kept from the counts, to calibrate the rejection with.
 CALIBRATION_SHARE = 5
@@ -202,16 +206,24 @@ def _count_grams(texts: DataFrame, order: int) -> dict[str, tuple[np.ndarray, np
 
 def fit_language_model(labelled: DataFrame, order: int = ORDER, max_texts: int = MAX_TRAINING_TEXTS,
                        reject_rate: float = REJECT_RATE) -> LanguageModel:
-    """Fits a model to ``labelled`` (text, lang), on about ``max_texts`` rows at most, drawn evenly from all.
+    """Fits a model to ``labelled`` (text, lang), on about ``max_texts`` rows drawn evenly from all.
+
+    Languages that are rare among these get more, up to ``LEAST_TEXTS_PER_LANGUAGE`` texts each, so every
+    labelled language has a model at any input size.
 
     Part of these rows calibrates, for each language, the cross-entropy beyond which a text is
     rejected: ``reject_rate`` of texts like them, with a margin for short ones. Rows without a text
     or language are left out; without any other rows the model knows no language.
     """
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    share = min(1.0, max_texts / max(1, usable.count()))
-    drawn = usable.withColumn("place", F.rand(SEED)).where(F.col("place") < share)
-    aside = F.col("place") < share / CALIBRATION_SHARE
+    numbers = {row.lang: row["count"] for row in usable.groupBy("lang").count().collect()}
+    even = max_texts / max(1, sum(numbers.values()))
+    shares = {lang: min(1.0, max(even, LEAST_TEXTS_PER_LANGUAGE / n)) for lang, n in numbers.items()}
+    asides = {lang: share / CALIBRATION_SHARE if numbers[lang] >= LEAST_TO_CALIBRATE else 0.0 for lang, share in shares.items()}
+    by_language = lambda values: F.create_map(*(F.lit(v) for pair in values.items() for v in pair)).cast(
+        "map<string,double>")[F.col("lang")]
+    drawn = usable.withColumn("place", F.rand(SEED)).where(F.col("place") < by_language(shares))
+    aside = F.col("place") < by_language(asides)
     model = LanguageModel(_count_grams(drawn.where(~aside), order), order)
     if model.languages:
         scored = identify_languages(drawn.where(aside).select("text"), model)

@@ -121,6 +121,14 @@ def test_languages_are_told_apart_and_texts_without_letters_rejected(spark):
     assert identify_languages(asked.limit(0), model).count() == 0
 
 
+def test_rare_language_keeps_its_model_in_a_large_corpus(spark):
+    english = spark.range(30_000).selectExpr("concat('the weather is fine in house ', id) AS text", "'en' AS lang")
+    rare = spark.createDataFrame([("das Wetter ist schön und sie gingen in das Haus", "de")], "text string, lang string")
+    model = fit_language_model(english.union(rare), max_texts=300)
+    assert model.languages == ["de", "en"]
+    assert model.identify(["das Haus ist schön"]).lang_pred[0] == "de"
+
+
 def test_repeated_passage_stays_in_its_first_document(spark):
     passage = "First line of a long notice.\nSecond line of it.\nThird line closes the notice.\n"
     rows = [(1, "Own words one.\n" + passage), (2, passage + "Own words two."), (2, passage + "Own words two."), (3, None),
