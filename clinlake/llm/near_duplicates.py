@@ -7,6 +7,7 @@ for each. Only where a bucket still holds several groups after that, their membe
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,12 +22,14 @@ from clinlake.session import ensure_checkpoint_dir
 
 RUN = 5
 SIMILARITY_PERCENT = 80
-#: Sets of similarity 0.8 share one of 32 bands of 5 samples, but for 3 pairs in a million.
-BANDS, ROWS = 32, 5
+#: Samples in a band at most. Sets of similarity 0.8 share one of 32 bands of 5, but for 3 pairs in a million.
+ROWS = 5
+#: Share of the pairs at the threshold that may have no band in common.
+MISSED = 3.1e-6
 #: Samples behind a sketch; the bands take the first of them.
 SAMPLES = 640
 SKETCH_BITS = 2048
-#: The sketch estimate below which a pair is passed over: at 0.8, about five standard errors away.
+#: The sketch estimate below which a pair is passed over if the threshold is 0.8, about five standard errors away.
 SIFTED_BELOW = 0.72
 #: Members of a bucket are first compared by so many words of their sketches, with as wide a margin for the larger error.
 FIRST_WORDS, FIRST_SIFTED_BELOW = 16, 0.69
@@ -50,10 +53,32 @@ def minhash(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
-def band_keys(samples: np.ndarray) -> np.ndarray:
+def plan_bands(similarity: float) -> tuple[int, int]:
+    """How many bands of how many samples find sets of this similarity or more."""
+    for rows in range(ROWS, 0, -1):
+        bands = math.ceil(math.log(MISSED) / math.log1p(-similarity ** rows))
+        if bands * rows <= SAMPLES:
+            return bands, rows
+    raise ValueError(f"{SAMPLES} samples are too few to find sets of similarity {similarity}")
+
+
+def _standard_error(similarity: float, words: int) -> float:
+    """Of the estimate from the first ``words`` of two sketches: the samples' part and that of the bits."""
+    share, fallen = 64 * words / SKETCH_BITS, 2 * SAMPLES * (1 - similarity)
+    even = math.exp(-2 * fallen / SKETCH_BITS)
+    bits = share * SKETCH_BITS * (1 - even ** 2) / 4 - (share * even) ** 2 * fallen
+    return math.sqrt(similarity * (1 - similarity) / SAMPLES + bits / (2 * SAMPLES * even * share) ** 2)
+
+
+def sifted_below(similarity: float, words: int, at_80: float) -> float:
+    """The bound ``at_80`` moved to another threshold, as many standard errors away from it."""
+    return similarity - (0.8 - at_80) * _standard_error(similarity, words) / _standard_error(0.8, words)
+
+
+def band_keys(samples: np.ndarray, count: int, rows: int) -> np.ndarray:
     """One hash per band of each row; equal only where all samples of the same band are."""
-    keys = np.arange(BANDS, dtype=np.uint64) * _MIX + np.zeros((len(samples), 1), np.uint64)
-    for row in samples[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS).transpose(2, 0, 1):
+    keys = np.arange(count, dtype=np.uint64) * _MIX + np.zeros((len(samples), 1), np.uint64)
+    for row in samples[:, :count * rows].reshape(-1, count, rows).transpose(2, 0, 1):
         keys = (keys ^ row) * _MIX
         keys ^= keys >> np.uint64(29)
     return keys
@@ -76,8 +101,8 @@ def _blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def _sign(sets: DataFrame) -> DataFrame:
-    """The ``digest``, ``bands`` and ``sketch`` of each set of ``sets`` (doc_id, shingles) that isn't empty.
+def _sign(sets: DataFrame, count: int, rows: int) -> DataFrame:
+    """The ``digest``, ``count`` ``bands`` and ``sketch`` of each set of ``sets`` (doc_id, shingles) that isn't empty.
 
     Equal sets have equal digests whatever the order of their hashes: the sums of these and of their squares.
     """
@@ -89,13 +114,13 @@ def _sign(sets: DataFrame) -> DataFrame:
             offsets = column.offsets.to_numpy().astype(np.int64)
             hashes = column.values.to_numpy().view(np.uint64)
             digests = np.empty((len(batch), 2), np.uint64)
-            bands = np.empty((len(batch), BANDS), np.uint64)
+            bands = np.empty((len(batch), count), np.uint64)
             sketches = np.empty((len(batch), SKETCH_BITS // 64), np.uint64)
             for first, last in _blocks(offsets):
                 own, starts = hashes[offsets[first]:offsets[last]], offsets[first:last] - offsets[first]
                 digests[first:last] = np.column_stack([np.add.reduceat(own, starts), np.add.reduceat(own * own, starts)])
                 samples = minhash(own, starts)
-                bands[first:last], sketches[first:last] = band_keys(samples), odd_sketches(samples)
+                bands[first:last], sketches[first:last] = band_keys(samples, count, rows), odd_sketches(samples)
             lists = [pa.ListArray.from_arrays(
                 pa.array(np.arange(len(batch) + 1, dtype=np.int32) * part.shape[1]),
                 pa.array(part.view(np.int64).ravel())) for part in (digests, bands, sketches)]
@@ -131,11 +156,11 @@ def _confirm(pairs: DataFrame, docs: DataFrame, run: int, percent: int) -> DataF
             .where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("src", "dst"))
 
 
-def _sift(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+def _sift(pairs: DataFrame, signed: DataFrame, below: float) -> DataFrame:
     sketches = signed.select(F.col("node").alias("src"), F.col("sketch").alias("a"))
     others = signed.select(F.col("node").alias("dst"), F.col("sketch").alias("b"))
     return (pairs.join(sketches, "src").join(others, "dst")
-            .where(_estimate(F.col("a"), F.col("b")) >= SIFTED_BELOW).select("src", "dst"))
+            .where(_estimate(F.col("a"), F.col("b")) >= below).select("src", "dst"))
 
 
 def group_near_duplicates(docs: DataFrame, run: int = RUN, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -145,12 +170,17 @@ def group_near_duplicates(docs: DataFrame, run: int = RUN, percent: int = SIMILA
     union; linked texts form a group, named after its smallest doc_id, whose row is ``kept``. Words
     are split at white space, with A to Z lower-cased. Texts without words are linked with nothing.
     Rows that repeat an id count as one document with the links of all. Rows without an id are
-    compared with none: their component_id is null and they are kept.
+    compared with none: their component_id is null and they are kept. A ``percent`` below 2 is refused.
     """
+    if percent < 2:
+        raise ValueError("percent has to be 2 or more")
+    threshold = min(percent, SIMILARITY_PERCENT) / 100
+    below = sifted_below(threshold, SKETCH_BITS // 64, SIFTED_BELOW)
+    first_below = sifted_below(threshold, FIRST_WORDS, FIRST_SIFTED_BELOW)
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = shingle_sets(docs, run)
-    signed = _sign(sets.where(F.col("doc_id").isNotNull())).checkpoint()
+    signed = _sign(sets.where(F.col("doc_id").isNotNull()), *plan_bands(threshold)).checkpoint()
     nodes = signed.groupBy("digest").agg(F.min("doc_id").alias("node"))
     named = signed.join(nodes, "digest")
     first = named.where(F.col("doc_id") == F.col("node")).select("node", "bands", "sketch").checkpoint()
@@ -165,7 +195,7 @@ def group_near_duplicates(docs: DataFrame, run: int = RUN, percent: int = SIMILA
         "bucket", "node", F.array_distinct(F.array(*(f"hub{k}" for k in range(HUBS)))).alias("hubs")).checkpoint()
     stars = held.select("node", F.explode("hubs").alias("hub")).where(F.col("node") != F.col("hub")).select(
         F.least("node", "hub").alias("src"), F.greatest("node", "hub").alias("dst")).distinct()
-    linked = _confirm(_sift(stars, first), docs, run, percent).checkpoint()
+    linked = _confirm(_sift(stars, first, below), docs, run, percent).checkpoint()
     groups = connected_components(linked)
 
     group = F.coalesce("component", "node")
@@ -178,12 +208,12 @@ def group_near_duplicates(docs: DataFrame, run: int = RUN, percent: int = SIMILA
     shared_bucket = F.array_min(F.array_intersect("one.bands", "other.bands"))
     across = one.join(other, (F.col("one.bucket") == F.col("other.bucket"))
                       & (F.col("one.group") < F.col("other.group"))
-                      & (_estimate(F.col("one.sketch"), F.col("other.sketch"), FIRST_WORDS) >= FIRST_SIFTED_BELOW)
+                      & (_estimate(F.col("one.sketch"), F.col("other.sketch"), FIRST_WORDS) >= first_below)
                       & (F.col("one.bucket") == shared_bucket)).select(
         F.col("one.node").alias("src"), F.col("other.node").alias("dst"))
     across = across.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).join(
         stars, ["src", "dst"], "left_anti")
-    links = linked.union(_confirm(_sift(across, first).checkpoint(), docs, run, percent)).union(copies)
+    links = linked.union(_confirm(_sift(across, first, below).checkpoint(), docs, run, percent)).union(copies)
     components = connected_components(links)
     found = sets.select("doc_id", F.size("shingles").cast("long").alias("n_shingles")).join(
         components.withColumnRenamed("node", "doc_id"), "doc_id", "left")

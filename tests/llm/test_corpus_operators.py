@@ -171,6 +171,15 @@ def test_near_duplicates_match_brute_force(spark, docs):
             assert row.kept == (row.doc_id == group[row.doc_id])
 
 
+def test_near_duplicates_are_found_at_a_lower_threshold(spark):
+    rows = []
+    for k in range(20):  # each pair shares 154 of 246 runs of five words
+        words = [f"w{k}x{i}" for i in range(204)]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[:158] + [f"{w}y" for w in words[158:]]))]
+    found = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=60).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in found)
+
+
 def test_token_counts_match_the_library_and_come_from_the_cache(spark, docs, scratch):
     from tokenizers import Tokenizer
     tokenizer, cache = Tokenizer.from_file(default_path()), f"{scratch}/token-cache"
