@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.llm.decontamination import find_contamination
+from clinlake.llm.language_scores import score_texts
 from clinlake.llm.languages import fit_language_model, identify_languages
 from clinlake.llm.line_dedup import remove_repeated_lines
 from clinlake.llm.near_duplicates import group_near_duplicates
@@ -77,3 +78,10 @@ def predict_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "doc_id", "held_out", F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"), F.size("passages").alias("n_passages"))
+
+
+def score_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Gives each document its probability under a word model of six sevenths of all documents."""
+    learned = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    return score_texts(read_table(spark, folder, "documents"), learned).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
