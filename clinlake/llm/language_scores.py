@@ -20,7 +20,7 @@ from clinlake.llm.text import lower_ascii, split_words
 #: Texts are put into blocks of about so many words.
 WORDS_PER_BLOCK = 2_000_000
 #: Weight of a word's share in the corpus against what was seen behind the word before it (a Dirichlet prior).
-PRIOR_WORDS = 100.0
+PRIOR_WORDS = 1000.0
 #: Stands for the end of a text, and so for what is before the first word of the next.
 _END = np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
