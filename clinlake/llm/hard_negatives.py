@@ -22,6 +22,8 @@ SEGMENTS = (4, 16)
 SCALE = 256
 #: Anchors and rows that are compared at a time.
 ANCHORS_TOGETHER, ROWS_TOGETHER = 1024, 4096
+#: Blocks of anchors that one task compares with its rows, one after the other.
+ANCHOR_BLOCKS_PER_TASK = 64
 #: Below this product of lengths every partial sum of an inner product is exact in floating point.
 _EXACT = 2.0 ** 53
 #: Squared length of a vector at most, so that percentages of its scores fit into 64 bits.
@@ -176,10 +178,11 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
         F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"),
         F.col("embedding").cast("array<double>").alias("embedding"), is_anchor.alias("is_anchor"))
     size, n_rows, n_anchors = usable.agg(F.max(F.size("embedding")), F.count(F.lit(1)), F.count_if("is_anchor")).first()
-    size, blocks, groups = size or 1, -(-n_rows // ROWS_TOGETHER) or 1, -(-n_anchors // ANCHORS_TOGETHER) or 1
-    distinct = usable.withColumn("bands", F.array().cast("array<long>")).repartition(blocks, "vec_id").distinct()
+    size, groups = size or 1, -(-n_anchors // (ANCHORS_TOGETHER * ANCHOR_BLOCKS_PER_TASK)) or 1
+    parts = min(-(-n_rows // ROWS_TOGETHER) or 1, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    distinct = usable.withColumn("bands", F.array().cast("array<long>")).repartition(parts, "vec_id").distinct()
     rows = _pack(distinct, size, ROWS_TOGETHER).checkpoint()
-    anchors = distinct.where("is_anchor").repartition(groups, "vec_id").checkpoint()
+    anchors = distinct.where("is_anchor").coalesce(groups).checkpoint()
     found = _compare(_pack(anchors, size, ANCHORS_TOGETHER).checkpoint(), rows, _positives,
                      "anchor_id long, positive_id long, score long", positives)
     best = _first(found, positives, ["anchor_id"], "score", "positive_id")
@@ -190,7 +193,7 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
         F.collect_set(F.array("positive_id", "score", *bounds)).alias("found"))
     nothing = F.array(*(F.lit(x).cast("long") for x in (-1, 0, 1, 0)))  # no score is at least 1 and at most 0
     padded = F.flatten(F.concat("found", F.array_repeat(nothing, F.lit(positives) - F.size("found"))))
-    searched = anchors.drop("bands").join(bands, "vec_id").withColumn("bands", padded).repartition(groups, "vec_id")
+    searched = anchors.drop("bands").join(bands, "vec_id").withColumn("bands", padded).coalesce(groups)
     hard = _compare(_pack(searched, size, ANCHORS_TOGETHER).checkpoint(), rows, _negatives,
                     "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long", negatives)
     ranked = _first(hard, negatives, ["anchor_id", "positive_id", "positive_score"], "negative_score", "negative_id")
