@@ -12,10 +12,14 @@ which is how it is computed here (a feed spans thousands of batches):
 * an id absent from the fact is created from its first kept INSERT (keys are looked up
   from that row image) and then carries the updated columns of its latest kept INSERT;
 * new surrogate keys continue from the fact's maximum in (batch, id, ...) order.
+
+Only the last change of each id and batch counts, so a feed can be compacted to these rows:
+merging the compacted feed gives the same fact, whatever was compacted when.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 
 from clinlake.operators.keys import assign_keys
 from clinlake.operators.star import lookup
-from clinlake.session import broadcast_row_limit
+from clinlake.session import ensure_checkpoint_dir
 
 BATCH_INTERVAL = "5 minutes"
 INSERT = "INSERT"
@@ -47,6 +51,22 @@ def capture_changes(old: DataFrame, new: DataFrame, columns: list[str] | None =
                       ).drop("__copy")
 
 
+def change_feed(old: DataFrame, new: DataFrame, id_column: str, order: list[str], captured_at: _dt.datetime,
+                last_seq: int = 0) -> DataFrame:
+    """The changes from one snapshot to the next as a feed that a merge takes in as one batch.
+
+    Adds is_update (the id has rows of both actions), seq and captured_at to what ``capture_changes``
+    finds. ``seq`` goes on from ``last_seq``; the DELETE rows of an id come before its INSERT rows,
+    and these in ``order``, ascending with NULL first, so that the last of several applies.
+    """
+    found = capture_changes(old, new)
+    per_id = Window.partitionBy(id_column)
+    both = F.min("action").over(per_id) != F.max("action").over(per_id)
+    sequence = [F.col(id_column).asc(), F.col("action").asc(), *(F.col(c).asc_nulls_first() for c in order)]
+    numbered = assign_keys(found.withColumn("is_update", both), "seq", sequence, start=last_seq)
+    return numbered.select(*found.columns, "is_update", "seq", F.lit(captured_at).alias("captured_at"))
+
+
 @dataclass(frozen=True)
 class MergeSpec:
     """How a change feed maps onto a fact."""
@@ -76,97 +96,129 @@ def last_change_per_batch(batched: DataFrame, id_column: str) -> DataFrame:
     return batched.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r")
 
 
-def _insert_span(kept: DataFrame, spec: MergeSpec, creation_columns: list[str]) -> DataFrame:
-    """Per id: its first kept INSERT (creation image) and its latest kept INSERT (values)."""
-    inserts = kept.where(F.col("action") == INSERT)
+def compact_changes(changes: DataFrame, id_column: str) -> DataFrame:
+    """At most one change per id and batch, in the layout of the feed: all that a merge needs to know.
+
+    A kept DELETE stays, since it keeps earlier INSERTs of its batch from applying when these arrive late.
+    """
+    return last_change_per_batch(batch_changes(changes), id_column).drop("window_start")
+
+
+def applied_inserts(changes: DataFrame, id_column: str, before=None) -> DataFrame:
+    """The changes that a merge applies: per id and batch the last one, where it is an INSERT."""
+    batched = batch_changes(changes)
+    if before is not None:
+        batched = batched.where(F.col("window_start") < F.lit(before))
+    return last_change_per_batch(batched, id_column).where(F.col("action") == INSERT)
+
+
+def _insert_span(inserts: DataFrame, spec: MergeSpec, creation_columns: list[str]) -> DataFrame:
+    """Per id: its first applied INSERT (creation image) and its latest one (values)."""
     first = F.min(F.struct(F.col("window_start").alias("w"), *[F.col(c) for c in creation_columns]))
     last = F.max(F.struct(F.col("window_start").alias("w"), *[F.col(c) for c in spec.update_columns]))
     return inserts.groupBy(spec.id_column).agg(first.alias("__first"), last.alias("__last"))
 
 
-def _small(df: DataFrame) -> bool:
-    return df.count() <= broadcast_row_limit(df.sparkSession)
+def _find_present(fact: DataFrame, ids: DataFrame, spec: MergeSpec) -> tuple[DataFrame, int]:
+    """The ``ids`` that the fact holds, and its largest key, from one scan of two columns."""
+    marked = fact.select(spec.id_column, spec.key_column).join(ids.withColumn("__hit", F.lit(True)), spec.id_column, "left")
+    held = F.when(F.col("__hit"), F.col(spec.id_column)).alias(spec.id_column)
+    found = marked.groupBy(held).agg(F.max(spec.key_column).alias("__top")).checkpoint()
+    return found.where(F.col(spec.id_column).isNotNull()).select(spec.id_column), found.agg(F.max("__top")).first()[0] or 0
 
 
-def _present_ids(fact: DataFrame, ids: DataFrame, id_column: str, small: bool) -> DataFrame:
-    """Ids of ``ids`` that occur in the fact. With a small change set the fact is scanned
-    once against a broadcast id set, so the fact itself is never shuffled."""
-    probe = F.broadcast(ids) if small else ids
-    return fact.select(id_column).join(probe, id_column, "left_semi").distinct()
+def _created(fact: DataFrame, span: DataFrame, spec: MergeSpec, creation_columns: list[str], look_up) -> DataFrame:
+    """Rows for the ids that the fact lacks, with their keys and latest values. ``look_up`` adds the dimension keys."""
+    present, top = _find_present(fact, span.select(spec.id_column), spec)
+    fresh = span.join(present, spec.id_column, "left_anti").select(
+        spec.id_column, F.col("__first.w").alias("__batch"), *[F.col(f"__first.{c}").alias(c) for c in creation_columns],
+        *[F.col(f"__last.{c}").alias(c) for c in spec.update_columns])
+    rows = look_up(fresh)
+    keys = [c for c in spec.fact_columns if c not in (spec.key_column, *spec.update_columns)]
+    order = [F.col("__batch").asc(), *(F.col(c).asc_nulls_last() for c in keys)]
+    return assign_keys(rows.select("__batch", *keys, *spec.update_columns), spec.key_column, order, start=int(top))
 
 
-def _apply(fact: DataFrame, kept: DataFrame, spec: MergeSpec, creation_columns: list[str], new_rows) -> DataFrame:
-    span = _insert_span(kept, spec, creation_columns)
-    ids = span.select(spec.id_column)
-    small = _small(ids)
+def _apply(fact: DataFrame, inserts: DataFrame, spec: MergeSpec, creation_columns: list[str], look_up) -> DataFrame:
+    ensure_checkpoint_dir(fact.sparkSession)
+    span = _insert_span(inserts, spec, creation_columns).checkpoint()
     values = span.select(spec.id_column, F.lit(True).alias("__matched"),
                          *[F.col(f"__last.{c}").alias(f"__new_{c}") for c in spec.update_columns])
-    updated = fact.join(F.broadcast(values) if small else values, spec.id_column, "left").select(*[
+    updated = fact.join(values, spec.id_column, "left").select(*[
         (F.when(F.col("__matched"), F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c)
          if c in spec.update_columns else F.col(c))
         for c in spec.fact_columns])
-    present = _present_ids(fact, ids, spec.id_column, small)
-    fresh = span.join(present, spec.id_column, "left_anti").select(
-        spec.id_column, F.col("__first.w").alias("__batch"),
-        *[F.col(f"__first.{c}").alias(c) for c in creation_columns],
-        *[F.col(f"__last.{c}").alias(c) for c in spec.update_columns])
-    start = fact.agg(F.max(spec.key_column)).first()[0] or 0
-    created = new_rows(fresh, int(start))
-    return updated.unionByName(created.select(*spec.fact_columns))
+    return updated.unionByName(_created(fact, span, spec, creation_columns, look_up).select(*spec.fact_columns))
+
+
+def _appointment_keys(dim_patient: DataFrame, dim_doctor: DataFrame):
+    return lambda rows: (rows.join(lookup(dim_patient, "patient_id", "patient_key"), "patient_id", "left")
+                         .join(lookup(dim_doctor, "doctor_id", "doctor_key"), "doctor_id", "left"))
 
 
 def merge_appointment_changes(fact: DataFrame, changes: DataFrame, dim_patient: DataFrame,
                               dim_doctor: DataFrame, before=None) -> DataFrame:
-    """Upsert the appointment change feed into fact_appointment, batch by batch.
+    """Upsert the appointment change feed, whole or compacted, into fact_appointment, batch by batch.
 
     ``before`` (a timestamp) applies only the batches whose window starts before it.
     A new appointment gets one row per doctor-dimension row of its doctor_id (one row with a
     NULL doctor key when there is none) and its patient key from the patient dimension.
     """
-    spec = APPOINTMENT_MERGE
-    batched = batch_changes(changes)
-    if before is not None:
-        batched = batched.where(F.col("window_start") < F.lit(before))
-    kept = last_change_per_batch(batched, spec.id_column)
-
-    def new_rows(fresh: DataFrame, start: int) -> DataFrame:
-        rows = (fresh.join(lookup(dim_patient, "patient_id", "patient_key"), "patient_id", "left")
-                     .join(lookup(dim_doctor, "doctor_id", "doctor_key"), "doctor_id", "left"))
-        order = [F.col("__batch").asc(), F.col("appt_id").asc_nulls_last(), F.col("doctor_key").asc_nulls_last()]
-        return assign_keys(rows.select("__batch", "appt_id", "patient_key", "doctor_key", *spec.update_columns),
-                           spec.key_column, order, start=start)
-
-    return _apply(fact, kept, spec, ["patient_id", "doctor_id"], new_rows)
+    return _apply(fact, applied_inserts(changes, "appt_id", before), APPOINTMENT_MERGE, ["patient_id", "doctor_id"],
+                  _appointment_keys(dim_patient, dim_doctor))
 
 
 def merge_billing_changes(fact: DataFrame, changes: DataFrame, dim_patient: DataFrame, before=None) -> DataFrame:
-    """Upsert the billing change feed into fact_billing, batch by batch.
+    """Upsert the billing change feed, whole or compacted, into fact_billing, batch by batch.
 
     A new bill gets one row with its patient key looked up (NULL when unknown).
     """
-    spec = BILLING_MERGE
-    batched = batch_changes(changes)
-    if before is not None:
-        batched = batched.where(F.col("window_start") < F.lit(before))
-    kept = last_change_per_batch(batched, spec.id_column)
+    return _apply(fact, applied_inserts(changes, "bill_id", before), BILLING_MERGE, ["patient_id"],
+                  lambda rows: rows.join(lookup(dim_patient, "patient_id", "patient_key"), "patient_id", "left"))
+
 
-    def new_rows(fresh: DataFrame, start: int) -> DataFrame:
-        rows = fresh.join(lookup(dim_patient, "patient_id", "patient_key"), "patient_id", "left")
-        order = [F.col("__batch").asc(), F.col("bill_id").asc_nulls_last()]
-        return assign_keys(rows.select("__batch", "bill_id", "patient_key", *spec.update_columns),
-                           spec.key_column, order, start=start, spread_ties=False)
+def appointment_history(fact: DataFrame, changes: DataFrame, dim_patient: DataFrame, dim_doctor: DataFrame) -> DataFrame:
+    """Every version that each row of fact_appointment passes through while the feed is merged.
 
-    return _apply(fact, kept, spec, ["patient_id"], new_rows)
+    Adds valid_from and valid_to, the starts of the batches that began and ended a version: NULL for
+    rows of ``fact`` as they are, and for versions that still hold. A batch that leaves all values as
+    they were begins none. So the fact as of any time is a filter, and no past state is stored whole.
+    """
+    spec = APPOINTMENT_MERGE
+    ensure_checkpoint_dir(fact.sparkSession)
+    inserts = applied_inserts(changes, spec.id_column)
+    values = F.struct(*spec.update_columns)
+    in_time = Window.partitionBy(spec.id_column).orderBy("window_start")
+    changed = F.lag("window_start").over(in_time).isNull() | ~F.lag("values").over(in_time).eqNullSafe(F.col("values"))
+    steps = inserts.select(spec.id_column, "window_start", values.alias("values")).withColumn("changed", changed).where("changed")
+    steps = steps.select(spec.id_column, "values", F.col("window_start").alias("valid_from"),
+                         F.lead("window_start").over(in_time).alias("valid_to"),
+                         (F.row_number().over(in_time) == 1).alias("first")).checkpoint()
+
+    span = _insert_span(inserts, spec, ["patient_id", "doctor_id"]).checkpoint()
+    created = _created(fact, span, spec, ["patient_id", "doctor_id"], _appointment_keys(dim_patient, dim_doctor))
+    keys = [c for c in spec.fact_columns if c not in spec.update_columns]
+    standing = fact.select(*keys, values.alias("before"))
+    first = steps.where("first").select(spec.id_column, F.struct("values", "valid_from", "valid_to").alias("step"))
+    # The first step begins no version of a row that had its values already; the next one then ends the row as it was.
+    unchanged = F.col("before").eqNullSafe(F.col("step.values"))
+    as_it_was = standing.join(first, spec.id_column, "left").select(
+        *keys, "before.*", F.lit(None).cast("timestamp").alias("valid_from"),
+        F.when(unchanged, F.col("step.valid_to")).otherwise(F.col("step.valid_from")).alias("valid_to"))
+    rows = standing.unionByName(created.select(*keys), allowMissingColumns=True)
+    later = rows.join(steps, spec.id_column).where(~F.col("first") | ~F.col("before").eqNullSafe(F.col("values")))
+    return as_it_was.unionByName(later.select(*keys, "values.*", "valid_from", "valid_to")).select(
+        *spec.fact_columns, "valid_from", "valid_to")
 
 
 def merge_batch_log(fact: DataFrame, changes: DataFrame, spec: MergeSpec) -> DataFrame:
     """What each batch did to a fact: changes, keys, updated, inserted and ignored ids."""
+    ensure_checkpoint_dir(fact.sparkSession)
     batched = batch_changes(changes)
     kept = last_change_per_batch(batched, spec.id_column)
     first_insert = (kept.where(F.col("action") == INSERT).groupBy(spec.id_column)
                     .agg(F.min("window_start").alias("__created")))
-    ids = kept.select(spec.id_column).distinct()
-    present = _present_ids(fact, ids, spec.id_column, _small(ids)).withColumn("__present", F.lit(True))
+    present = _find_present(fact, kept.select(spec.id_column).distinct(), spec)[0].withColumn("__present", F.lit(True))
     flagged = kept.join(first_insert, spec.id_column, "left").join(present, spec.id_column, "left")
     existed = F.coalesce(F.col("__present"), F.lit(False)) | (F.col("__created") < F.col("window_start"))
     is_insert = F.col("action") == INSERT

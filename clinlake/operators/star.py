@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from clinlake.functions.text import tidy_title
 from clinlake.operators.dedup import priority_merge
 from clinlake.operators.keys import assign_keys
-from clinlake.session import broadcast_row_limit
 
 PATIENT_TIES = ["full_name", "dob", "gender", "phone", "email", "city", "state", "registration_date"]
 BILLING_TIES = ["bill_date", "patient_id", "service_code", "service_desc", "department", "gross_amount",
@@ -73,14 +72,26 @@ def dim_doctor_one_row(cleaned_appointments: DataFrame) -> DataFrame:
 
 
 def lookup(dim: DataFrame, natural_key: str, surrogate_key: str) -> DataFrame:
-    """The (natural key, surrogate key) pairs of a dimension, broadcast only when its size is checked small.
+    """The (natural key, surrogate key) pairs of a dimension.
 
-    Above the limit the join shuffles, and adaptive execution splits skewed fact partitions.
+    Spark broadcasts them where their size allows it; otherwise adaptive execution splits skewed keys.
     """
-    pairs = dim.select(natural_key, surrogate_key)
-    if pairs.count() <= broadcast_row_limit(dim.sparkSession):
-        return F.broadcast(pairs)
-    return pairs
+    return dim.select(natural_key, surrogate_key)
+
+
+def appointment_rows(cleaned: DataFrame, dim_patient_df: DataFrame, dim_doctor_df: DataFrame) -> DataFrame:
+    """fact_appointment without its own key, for reports that don't need it: nothing is sorted."""
+    return (cleaned
+            .join(lookup(dim_patient_df, "patient_id", "patient_key"), "patient_id", "left")
+            .join(lookup(dim_doctor_df, "doctor_id", "doctor_key"), "doctor_id", "left")
+            .select("appt_id", "patient_key", "doctor_key", "appt_date", "slot", "status"))
+
+
+def billing_rows(master: DataFrame, dim_patient_df: DataFrame) -> DataFrame:
+    """fact_billing without its own key."""
+    return (master.select("bill_id", "patient_id", "bill_date", "net_amount", "payment_mode")
+            .join(lookup(dim_patient_df, "patient_id", "patient_key"), "patient_id", "left")
+            .select("bill_id", "patient_key", "bill_date", "net_amount", "payment_mode"))
 
 
 def fact_appointment(cleaned: DataFrame, dim_patient_df: DataFrame, dim_doctor_df: DataFrame) -> DataFrame:
@@ -88,20 +99,14 @@ def fact_appointment(cleaned: DataFrame, dim_patient_df: DataFrame, dim_doctor_d
 
     The doctor lookup is on the id only, so an appointment repeats once per doctor row.
     """
-    joined = (cleaned
-              .join(lookup(dim_patient_df, "patient_id", "patient_key"), "patient_id", "left")
-              .join(lookup(dim_doctor_df, "doctor_id", "doctor_key"), "doctor_id", "left")
-              .select("appt_id", "patient_key", "doctor_key", "appt_date", "slot", "status"))
-    keyed = assign_keys(joined, "appt_key", asc("appt_id", "appt_date", "slot", "status", "patient_key", "doctor_key"))
+    keyed = assign_keys(appointment_rows(cleaned, dim_patient_df, dim_doctor_df), "appt_key",
+                        asc("appt_id", "appt_date", "slot", "status", "patient_key", "doctor_key"))
     return keyed.select(*FACT_APPOINTMENT_COLUMNS)
 
 
 def fact_billing(master: DataFrame, dim_patient_df: DataFrame) -> DataFrame:
     """Master bills with the patient key looked up, keyed 1..N in bill_id order."""
-    joined = (master.select("bill_id", "patient_id", "bill_date", "net_amount", "payment_mode")
-              .join(lookup(dim_patient_df, "patient_id", "patient_key"), "patient_id", "left")
-              .select("bill_id", "patient_key", "bill_date", "net_amount", "payment_mode"))
-    keyed = assign_keys(joined, "bill_key", asc("bill_id"), spread_ties=False)
+    keyed = assign_keys(billing_rows(master, dim_patient_df), "bill_key", asc("bill_id"), spread_ties=False)
     return keyed.select(*FACT_BILLING_COLUMNS)
 
 

@@ -18,13 +18,15 @@ class StarBuild:
     computed once per job however often it is read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, scale: int = 2):
+    def __init__(self, spark: SparkSession, folder: str, scale: int = 2, stored_as: dict[str, str] | None = None):
+        """``stored_as`` names the table of the folder that holds a staging table, where it isn't its own name."""
         self.spark = spark
         self.folder = folder
         self.scale = scale
+        self.stored_as = stored_as or {}
 
     def staging(self, name: str) -> DataFrame:
-        return read_staging(self.spark, self.folder, name)
+        return read_staging(self.spark, self.folder, name, self.stored_as.get(name))
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -100,3 +102,13 @@ class StarBuild:
     @cached_property
     def fact_billing(self) -> DataFrame:
         return star.fact_billing(self.billing_master, self.dim_patient)
+
+    @cached_property
+    def appointment_rows(self) -> DataFrame:
+        """fact_appointment without appt_key."""
+        return star.appointment_rows(self.appointments, self.dim_patient, self.dim_doctor)
+
+    @cached_property
+    def billing_rows(self) -> DataFrame:
+        """fact_billing without bill_key."""
+        return star.billing_rows(self.billing_master, self.dim_patient)

@@ -10,16 +10,16 @@ from clinlake.plans.context import StarBuild
 
 def dept_appt_summary(spark: SparkSession, folder: str) -> DataFrame:
     b = StarBuild(spark, folder)
-    return kpi.dept_appt_summary(b.fact_appointment, b.dim_doctor)
+    return kpi.dept_appt_summary(b.appointment_rows, b.dim_doctor)
 
 
 def daily_opd_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.daily_opd_trend(StarBuild(spark, folder).fact_appointment)
+    return kpi.daily_opd_trend(StarBuild(spark, folder).appointment_rows)
 
 
 def revenue_by_dept(spark: SparkSession, folder: str) -> DataFrame:
     b = StarBuild(spark, folder)
-    return kpi.revenue_by_dept(b.fact_billing, b.dim_patient, b.fact_appointment, b.dim_doctor)
+    return kpi.revenue_by_dept(b.billing_rows, b.dim_patient, b.appointment_rows, b.dim_doctor)
 
 
 def revenue_by_dept_exact(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,25 +28,25 @@ def revenue_by_dept_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 def patient_utilization(spark: SparkSession, folder: str) -> DataFrame:
     b = StarBuild(spark, folder)
-    return kpi.patient_utilization(b.dim_patient, b.fact_appointment, b.fact_billing)
+    return kpi.patient_utilization(b.dim_patient, b.appointment_rows, b.billing_rows)
 
 
 def patient_utilization_exact(spark: SparkSession, folder: str) -> DataFrame:
     b = StarBuild(spark, folder)
-    return kpi.patient_utilization_exact(b.dim_patient, b.fact_appointment, b.fact_billing)
+    return kpi.patient_utilization_exact(b.dim_patient, b.appointment_rows, b.billing_rows)
 
 
 def insurance_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.insurance_mix(StarBuild(spark, folder).fact_billing)
+    return kpi.insurance_mix(StarBuild(spark, folder).billing_rows)
 
 
 def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.daily_revenue_trend(StarBuild(spark, folder).fact_billing)
+    return kpi.daily_revenue_trend(StarBuild(spark, folder).billing_rows)
 
 
 def doctor_workload(spark: SparkSession, folder: str) -> DataFrame:
     b = StarBuild(spark, folder)
-    return kpi.doctor_workload(b.fact_appointment, b.dim_doctor)
+    return kpi.doctor_workload(b.appointment_rows, b.dim_doctor)
 
 
 def daily_distinct_patients_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,7 @@ def daily_distinct_patients_approx(spark: SparkSession, folder: str) -> DataFram
 
 def distinct_patients_by_department_approx(spark: SparkSession, folder: str) -> DataFrame:
     b = StarBuild(spark, folder)
-    return approx.distinct_patients_by_department_approx(b.fact_appointment, b.dim_doctor)
+    return approx.distinct_patients_by_department_approx(b.appointment_rows, b.dim_doctor)
 
 
 def bill_value_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,8 +15,6 @@ import uuid
 from pyspark.sql import SparkSession
 
 LAKE_CONF = "clinlake.lake.dir"
-BROADCAST_ROWS_CONF = "clinlake.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def build_session(app_name: str = "clinlake", master: str | None = None,
@@ -63,11 +61,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def broadcast_row_limit(spark: SparkSession) -> int:
-    """Largest dimension, in rows, that joins broadcast instead of shuffling."""
-    return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-
-
 def dataset_tag(folder: str) -> str:
     """A short, readable name for an input folder, used to separate outputs of different inputs."""
     base = folder.rstrip("/").split("/")[-1] or "root"

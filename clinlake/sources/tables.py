@@ -48,8 +48,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_staging(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_staging(spark: SparkSession, folder: str, name: str, stored_as: str | None = None) -> DataFrame:
     """Read a staging table with its declared all-string layout, in declared column order."""
     cols = STAGING_LAYOUTS[name]
-    df = read_table(spark, folder, name)
+    df = read_table(spark, folder, stored_as or name)
     return df.select(*[F.col(c).cast(StringType()).alias(c) for c in cols])
