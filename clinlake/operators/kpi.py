@@ -42,6 +42,31 @@ def dept_appt_summary(fact_appointment: DataFrame, dim_doctor: DataFrame) -> Dat
         exact_ratio(F.col("completed_visits") * 100, F.col("total_appointments")).alias("completion_rate"))
 
 
+def dept_appt_summary_steps(history: DataFrame, dim_doctor: DataFrame) -> DataFrame:
+    """The department summary of the starting fact, and after each merge batch the departments that it changed.
+
+    ``history`` holds the versions of the fact's rows. A batch takes away the versions that it ends and
+    adds those that it begins; the totals go on from there, so the fact is counted once and not per batch.
+    """
+    def counted(when: str, sign: int) -> DataFrame:
+        number = lambda condition: F.sum(F.when(condition, sign).otherwise(0))
+        return history.where(F.col("doctor_key").isNotNull()).groupBy(F.col(when).alias("window_start"), "doctor_key").agg(
+            number(F.lit(True)).alias("total"), number(F.col("status") == "COMPLETED").alias("completed"),
+            number(F.col("status") == "NO-SHOW").alias("missed"))
+
+    figures = ["total", "completed", "missed"]
+    ended = counted("valid_to", -1).where(F.col("window_start").isNotNull())
+    changes = (counted("valid_from", 1).unionByName(ended).join(lookup(dim_doctor, "doctor_key", "department"), "doctor_key")
+               .groupBy("window_start", "department").agg(*(F.sum(c).alias(c) for c in figures)))
+    so_far = Window.partitionBy("department").orderBy(F.col("window_start").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    changed = changes.where(F.greatest(*(F.abs(c) for c in figures)) > 0)
+    totals = changed.select("window_start", "department", *(F.sum(c).over(so_far).alias(c) for c in figures))
+    return totals.select(
+        "window_start", "department", F.col("total").alias("total_appointments"), F.col("completed").alias("completed_visits"),
+        F.col("missed").alias("no_shows"), exact_ratio(F.col("completed") * 100, F.col("total")).alias("completion_rate"))
+
+
 def daily_opd_trend(fact_appointment: DataFrame) -> DataFrame:
     """Per appointment date, in date order: visits, no-shows and appointments per distinct doctor."""
     per_day_doctor = fact_appointment.groupBy("appt_date", "doctor_key").agg(

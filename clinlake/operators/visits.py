@@ -69,3 +69,25 @@ def readmission_within_30_days(cleaned: DataFrame) -> DataFrame:
         F.count("patient_id").alias("patients"), F.count_if(F.col("followed") > 0).alias("readmitted_patients"),
         F.sum("visits").alias("visits"), F.sum("followed").alias("followed_visits"))
     return summed.select("*", exact_ratio(F.col("readmitted_patients") * 100, F.col("patients")).alias("readmission_rate"))
+
+
+def link_bills_to_visits(billing_master: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Each master bill with the latest completed visit of its patient on or before the bill's date.
+
+    Of several appointments on that date the smallest appt_id is taken. Bills without such a visit, a
+    patient or a date stay, unlinked, so amounts still add up. Visits and bills are first reduced to one
+    row per patient and day, so that a pass over a patient's days in order finds the visits: a patient
+    with very many bills has few days, and no range of dates is joined.
+    """
+    visits = cleaned.where((F.col("status") == "COMPLETED") & F.col("appt_date").isNotNull()).groupBy(
+        "patient_id", F.col("appt_date").alias("day")).agg(F.min("appt_id").alias("appt_id"))
+    billed = billing_master.where(F.col("patient_id").isNotNull() & F.col("bill_date").isNotNull()).select(
+        "patient_id", F.col("bill_date").alias("day"), F.lit(None).cast("string").alias("appt_id")).distinct()
+    days = visits.unionByName(billed).groupBy("patient_id", "day").agg(F.max("appt_id").alias("appt_id"))
+    visit = F.when(F.col("appt_id").isNotNull(), F.struct("appt_id", F.col("day").alias("visit_date")))
+    latest = F.last(visit, ignorenulls=True).over(Window.partitionBy("patient_id").orderBy("day"))
+    linked = days.select("patient_id", F.col("day").alias("bill_date"), latest.alias("visit")).where(F.col("visit").isNotNull())
+    return billing_master.select("bill_id", "patient_id", "bill_date", "net_amount").join(
+        linked, ["patient_id", "bill_date"], "left").select(
+        "bill_id", "patient_id", "bill_date", "net_amount", "visit.appt_id", "visit.visit_date",
+        F.date_diff("bill_date", "visit.visit_date").alias("days_after_visit"))

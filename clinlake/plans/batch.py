@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.operators import quality, star
+from clinlake.operators import cleanse, quality, star
+from clinlake.operators.dedup import priority_merge
 from clinlake.plans.context import StarBuild
 from clinlake.sources.sinks import RunFolder
+from clinlake.sources.versions import Version, VersionedPlace
 
 
 def _written(spark: SparkSession, folder: str, name: str, df: DataFrame, cluster_by: str | None = None) -> DataFrame:
@@ -121,14 +123,16 @@ STAR_TABLES = ("patients_error", "billing_error", "patients_master", "billing_ma
                "dim_patient", "dim_doctor", "fact_appointment", "fact_billing")
 
 
-def build_star_schema(spark: SparkSession, folder: str, out: RunFolder | None = None) -> RunFolder:
+def build_star_schema(spark: SparkSession, folder: str, out: RunFolder | None = None,
+                      stored_as: dict[str, str] | None = None) -> RunFolder:
     """Load staging, cleanse, quarantine, deduplicate, build dimensions and facts, write all.
 
     Each table is written once into a new run folder (replacing earlier runs for readers)
     and the facts that follow are built from the written dimensions, so nothing is
-    computed twice. Facts are written in date order. Returns the run folder.
+    computed twice. Facts are written in date order. ``stored_as`` names other tables of the folder
+    to take in place of staging tables. Returns the run folder.
     """
-    b = StarBuild(spark, folder)
+    b = StarBuild(spark, folder, stored_as=stored_as)
     out = out or RunFolder.create(spark, folder, label="star")
     out.write(b.patients_error, "patients_error")
     out.write(b.billing_error, "billing_error")
@@ -142,6 +146,12 @@ def build_star_schema(spark: SparkSession, folder: str, out: RunFolder | None =
     return out
 
 
+def publish_star_schema(spark: SparkSession, folder: str, place: str, stored_as: dict[str, str] | None = None) -> Version:
+    """Run the batch build as the next version of the star schema at ``place``; readers see it once it is complete."""
+    versions = VersionedPlace(spark, place)
+    return versions.publish(build_star_schema(spark, folder, versions.begin(), stored_as))
+
+
 def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
     """Run the batch build; one row per written table with its row count."""
     out = build_star_schema(spark, folder)
@@ -195,6 +205,14 @@ def patient_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clusters(StarBuild(spark, folder).patients_master)
 
 
+def patient_identity_clusters_with_names(spark: SparkSession, folder: str) -> DataFrame:
+    """People registered under several ids, over all three registers."""
+    from clinlake.operators.identity import patient_identity_clusters_with_names as clusters
+    b = StarBuild(spark, folder)
+    branch = cleanse.clean_patients_dirty(b.table("stg_patients_branch"))
+    return clusters(priority_merge([b.patients_trusted, b.patients_untrusted, branch], "patient_id", star.PATIENT_TIES))
+
+
 def no_show_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Scheduled appointments scored by no-show risk learned from finished ones."""
     from clinlake.operators.risk import no_show_risk

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.functions.masks import ADMIN_ROLE, ANALYST_ROLE
 from clinlake.operators import governance
+from clinlake.operators.research import research_visits
 from clinlake.plans.batch import build_star_schema
 from clinlake.plans.context import StarBuild
 from clinlake.sources.sinks import RunFolder
@@ -21,6 +24,12 @@ def doctor_patient_view(spark: SparkSession, folder: str) -> DataFrame:
     return governance.doctor_patient_view(StarBuild(spark, folder).dim_patient)
 
 
+def research_visit_extract(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Completed visits for researchers. Without a ``secret`` each extract gets tokens of its own."""
+    b = StarBuild(spark, folder)
+    return research_visits(b.appointments, b.patients_master, secret or secrets.token_hex(24))
+
+
 def _source_tables(spark: SparkSession, folder: str, star: RunFolder) -> dict[str, DataFrame]:
     b = StarBuild(spark, folder)
     tables = {name: b.staging(name) for name in STAGING_LAYOUTS}

@@ -61,3 +61,52 @@ def insurance_mix_after_merge(spark: SparkSession, folder: str) -> DataFrame:
 def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Appointment changes captured out of order and how late each one is, in microseconds."""
     return ordering.late_changes(StarBuild(spark, folder).table("appointment_changes"), "appt_id")
+
+
+def refresh_appointments(spark: SparkSession, folder: str, next_export: str) -> DataFrame:
+    """fact_appointment brought up to date from the next export, a table of the folder.
+
+    What changed between the cleaned exports is written as a change feed, which the merge then reads.
+    """
+    b = StarBuild(spark, folder)
+    new = StarBuild(spark, folder, stored_as={"stg_appointments": next_export}).appointments
+    run = RunFolder.create(spark, folder, "refresh_appointments")
+    order = ["appt_date", "slot", "status", "patient_id", "doctor_id"]
+    feed = changes.change_feed(b.appointments, new, "appt_id", order, _dt.datetime.now(_dt.timezone.utc))
+    written = run.write(feed, "appointment_changes")
+    merged = changes.merge_appointment_changes(b.fact_appointment, written, b.dim_patient, b.dim_doctor)
+    return run.write(merged, "fact_appointment", cluster_by="appt_date")
+
+
+def refresh_appointments_from_export(spark: SparkSession, folder: str) -> DataFrame:
+    """fact_appointment after the following day's export has arrived."""
+    return refresh_appointments(spark, folder, "stg_appointments_next")
+
+
+def merge_deliveries(spark: SparkSession, folder: str, deliveries: list[DataFrame]) -> DataFrame:
+    """fact_appointment after the change feed has arrived in several deliveries, from a compacted log.
+
+    After each delivery the log is compacted and written; delivered rows are not read again.
+    """
+    b = StarBuild(spark, folder)
+    run = RunFolder.create(spark, folder, "merge_compacted")
+    log = None
+    for number, delivery in enumerate(deliveries, 1):
+        known = log.unionByName(delivery) if log else delivery
+        log = run.write(changes.compact_changes(known, "appt_id"), f"change_log_{number}")
+    merged = changes.merge_appointment_changes(b.fact_appointment, log, b.dim_patient, b.dim_doctor)
+    return run.write(merged, "fact_appointment", cluster_by="appt_date")
+
+
+def fact_appointment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each row of fact_appointment with its period of validity."""
+    b = StarBuild(spark, folder)
+    return changes.appointment_history(b.fact_appointment, b.table("appointment_changes"), b.dim_patient, b.dim_doctor)
+
+
+def dept_appt_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The department summary, and each department's new figures after every batch that changes them, written."""
+    b = StarBuild(spark, folder)
+    history = changes.appointment_history(b.fact_appointment, b.table("appointment_changes"), b.dim_patient, b.dim_doctor)
+    totals = kpi.dept_appt_summary_steps(history, b.dim_doctor)
+    return RunFolder.create(spark, folder, "dept_summary").write(totals, "dept_appt_summary_steps")

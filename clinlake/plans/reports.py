@@ -62,6 +62,11 @@ def bill_value_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return approx.bill_value_quantiles_approx(StarBuild(spark, folder).billing_master)
 
 
+def link_bills_to_visits(spark: SparkSession, folder: str) -> DataFrame:
+    b = StarBuild(spark, folder)
+    return visits.link_bills_to_visits(b.billing_master, b.appointments)
+
+
 def dept_appt_summary_exact(spark: SparkSession, folder: str) -> DataFrame:
     return visits.dept_appt_summary_exact(StarBuild(spark, folder).appointments)
 

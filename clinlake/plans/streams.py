@@ -54,14 +54,14 @@ def run_merge_streams(spark: SparkSession, folder: str, which=("appointment", "b
 
 
 def stream_appointment_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """fact_appointment kept current by the appointment change stream."""
-    star, streams = run_merge_streams(spark, folder, ("appointment",))
+    """fact_appointment kept current by its change stream, while the billing stream runs beside it."""
+    star, streams = run_merge_streams(spark, folder)
     return streams["appointment"].current(spark, star.read("fact_appointment"))
 
 
 def stream_billing_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """fact_billing kept current by the billing change stream."""
-    star, streams = run_merge_streams(spark, folder, ("billing",))
+    """fact_billing kept current by its change stream, while the appointment stream runs beside it."""
+    star, streams = run_merge_streams(spark, folder)
     return streams["billing"].current(spark, star.read("fact_billing"))
 
 

@@ -6,7 +6,8 @@ scales with the number of lines. Rules:
 
 * a trailing carriage return is not data; line 1 of every file is a header and is skipped;
 * fields are comma-separated and may be enclosed in double quotes; inside quotes a comma is
-  data and a doubled quote stands for one quote; quotes never span lines;
+  data and a doubled quote stands for one quote; quotes never span lines, unless
+  ``join_split_records`` has put such records together first;
 * a record is malformed when it is empty, has an unclosed quote, or does not have exactly
   the expected number of fields;
 * an unquoted empty field is NULL, a quoted empty field is ``''``; nothing is trimmed.
@@ -14,7 +15,7 @@ scales with the number of lines. Rules:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.sources.tables import BILLING_COLUMNS
@@ -75,6 +76,25 @@ def reject_csv_lines(lines: DataFrame, columns=BILLING_COLUMNS) -> DataFrame:
     return bad.select("file_name", "line_no", F.col("record").alias("line"), "reason")
 
 
+def join_split_records(lines: DataFrame) -> DataFrame:
+    """Puts records that span lines together, as rows in the same layout at their first line.
+
+    A line with an odd number of quotes opens such a record or closes it. Only these lines are put in
+    order to find where each record begins and ends; all other lines stay as they are. A quote that is
+    never closed stays on its own line, so it spoils one record and not the rest of the file.
+    """
+    odd = lines.where((F.length("line") - F.length(F.replace("line", F.lit('"')))) % 2 == 1).select("file_name", "line_no")
+    in_file = Window.partitionBy("file_name").orderBy("line_no")
+    spans = odd.select("file_name", F.col("line_no").alias("first"), F.lead("line_no").over(in_file).alias("last"),
+                       (F.row_number().over(in_file) % 2 == 1).alias("opens")).where(F.col("opens") & F.col("last").isNotNull())
+    parts = spans.select("file_name", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
+    marked = lines.join(parts, ["file_name", "line_no"], "left")
+    whole = marked.where(F.col("first").isNotNull()).groupBy("file_name", F.col("first").alias("line_no")).agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
+    return marked.where(F.col("first").isNull()).select("file_name", "line_no", "line").union(
+        whole.select("file_name", "line_no", F.array_join("parts.line", "\n")))
+
+
 def file_manifest(lines: DataFrame) -> DataFrame:
     """Per file: its line count and its byte size (UTF-8 lines, each ended by a line feed)."""
     return lines.groupBy("file_name").agg(

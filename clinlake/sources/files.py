@@ -1,11 +1,11 @@
-"""File-based sources: listing an upload folder and tolerant CSV loading from files."""
+"""File-based sources: listing a folder, and CSV files whose records may span lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinlake.sources.tables import string_schema
+from clinlake.sources.csv_lines import join_split_records, load_csv_lines, reject_csv_lines
 
 
 def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
@@ -14,28 +14,31 @@ def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
             .select("path", "length", "modificationTime"))
 
 
-def load_csv(spark: SparkSession, path: str, columns, tolerant: bool = True) -> DataFrame:
-    """Load CSV files by position into an all-string table, skipping one header line.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all text files at a location: file_name, line_no (from 1 in each file) and line.
 
-    With ``tolerant`` malformed records (wrong field count) are dropped and the load goes
-    on. Spark only notices malformed records in the columns it parses; use
-    ``write_csv_staging`` to store the table with every column parsed. Empty fields, quoted
-    or not, load as NULL here; ``sources.csv_lines`` keeps a quoted empty field as ``''``.
+    Large files are read in splits by several tasks. Lines are counted per split first, so that
+    each one's number is its place in the split behind the lines of the splits before it.
     """
-    reader = (spark.read.schema(string_schema(columns))
-              .option("header", True).option("quote", '"').option("escape", '"')
-              .option("mode", "DROPMALFORMED" if tolerant else "FAILFAST"))
-    return reader.csv(path)
-
-
-def write_csv_staging(spark: SparkSession, path: str, columns, target: str) -> DataFrame:
-    """Tolerant CSV load written to Parquet with CSV column pruning off, so that the count of
-    kept records is the same whichever columns a later reader selects."""
-    key = "spark.sql.csv.parser.columnPruning.enabled"
-    previous = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
-    try:
-        load_csv(spark, path, columns).write.mode("errorifexists").parquet(target)
-    finally:
-        spark.conf.set(key, previous)
-    return spark.read.parquet(target)
+    split = ["file_name", "split_start"]
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+    sizes = raw.groupBy(*split).agg(F.count(F.lit(1)).alias("lines"), F.min("at").alias("first"))
+    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*split, (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("offset"))
+    return raw.join(offsets, split).select("file_name", (F.col("at") + F.col("offset") + 1).alias("line_no"), "line")
+
+
+def load_csv(spark: SparkSession, path: str, columns) -> DataFrame:
+    """The well-formed records of CSV files by position: file_name, line_no (of the record's first line), columns.
+
+    One header line per file is skipped. Records may span lines inside quotes. An unquoted empty
+    field is NULL, a quoted one ``''``. What is left out is what ``reject_csv`` returns.
+    """
+    return load_csv_lines(join_split_records(read_lines(spark, path)), columns)
+
+
+def reject_csv(spark: SparkSession, path: str, columns) -> DataFrame:
+    """The malformed records of CSV files with file_name, line_no, line and reason."""
+    return reject_csv_lines(join_split_records(read_lines(spark, path)), columns)

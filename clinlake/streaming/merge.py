@@ -1,9 +1,9 @@
 """Keep a fact current by merging its change feed as a stream.
 
-Each micro-batch (``foreachBatch``) appends its new changes to a change log and writes a
-complete fact snapshot, computed from the base fact and every change consumed so far, into
-a folder of its own. A small append-only commit log names the committed change and
-snapshot folders, so:
+Each micro-batch (``foreachBatch``) compacts its new changes with the change log of the batch
+before, to one row per id and five-minute window, and writes a complete fact snapshot, computed
+from the base fact and that log, into a folder of its own. Consumed changes are not read again.
+A small append-only commit log names the committed change logs and snapshots, so:
 
 * readers only ever see complete snapshots (the last committed one);
 * a replayed micro-batch (same batch id after a failure) finds its commit and does nothing,
@@ -11,7 +11,8 @@ snapshot folders, so:
 * the result depends only on which changes were consumed, not on how arrivals were split
   into micro-batches: a late change still lands in its own five-minute window;
 * the stream's own checkpoint records which input files were consumed, so a restart neither
-  skips nor repeats them, and a restart with nothing new runs no batch.
+  skips nor repeats them, and a restart with nothing new runs no batch;
+* if the commit log is lost, both the stream and its readers stop with an error.
 """
 
 from __future__ import annotations
@@ -21,11 +22,13 @@ from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from clinlake.operators import changes as change_ops
+from clinlake.sources.files import list_files
 
 FIVE_MINUTES = "5 minutes"
 
@@ -60,44 +63,56 @@ class CommitLog:
         row = [(int(batch_id), changes_path, snapshot_path)]
         self.spark.createDataFrame(row, self.SCHEMA).coalesce(1).write.mode("append").json(self.path)
 
-    def latest_snapshot(self) -> str | None:
-        entries = self.entries()
-        return max(entries, key=lambda e: e.batch_id).snapshot_path if entries else None
+    def latest(self, expected: int):
+        """The entry of the last batch, or None before the first; ``expected`` batches have to be there at least."""
+        last = max(self.entries(), key=lambda e: e.batch_id, default=None)
+        known = last.batch_id + 1 if last else 0
+        if known < expected:
+            raise RuntimeError(f"{self.path} knows {known} of {expected} merged batches; without the others the fact "
+                               "would be wrong. Restore the log, or start again with a new state folder.")
+        return last
 
 
 @dataclass
 class FactMergeStream:
     """A stream that merges one change feed into one fact.
 
-    ``merge`` takes (spark, all changes so far) and returns the complete merged fact.
+    ``compact`` keeps of some changes what a merge needs, in the same layout; ``merge`` takes
+    (spark, the compacted changes so far) and returns the complete merged fact.
     """
 
     name: str
     source: str
     schema: StructType
     state_dir: str
+    compact: Callable[[DataFrame], DataFrame]
     merge: Callable[[SparkSession, DataFrame], DataFrame]
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         log = CommitLog(spark, self.state_dir)
-        done = log.entries()
-        if any(e.batch_id == batch_id for e in done):
+        last = log.latest(batch_id)
+        if last and last.batch_id >= batch_id:
             return
-        lost = set(range(batch_id)) - {e.batch_id for e in done}
-        if lost:
-            raise RuntimeError(f"{log.path} lacks {len(lost)} of the {batch_id} batches before this one; "
-                               "a snapshot without their changes would be wrong. Restore the log, or start "
-                               "again with a new state folder.")
         attempt = uuid.uuid4().hex
         changes_path = f"{self.state_dir}/changes/batch={batch_id}/{attempt}"
-        batch.dropDuplicates(["seq"]).write.mode("errorifexists").parquet(changes_path)
-        paths = [e.changes_path for e in done] + [changes_path]
-        consumed = spark.read.schema(self.schema).parquet(*paths)
+        known = batch.unionByName(spark.read.schema(self.schema).parquet(last.changes_path)) if last else batch
+        self.compact(known).write.mode("errorifexists").parquet(changes_path)
         snapshot_path = f"{self.state_dir}/snapshots/batch={batch_id}/{attempt}"
-        self.merge(spark, consumed).write.mode("errorifexists").parquet(snapshot_path)
+        self.merge(spark, spark.read.schema(self.schema).parquet(changes_path)).write.mode("errorifexists").parquet(snapshot_path)
         log.commit(batch_id, changes_path, snapshot_path)
 
+    def _finished_batches(self, spark: SparkSession) -> int:
+        """How many batches the stream's own checkpoint says are done."""
+        try:
+            done = list_files(spark, f"{self.state_dir}/_checkpoint/commits")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0
+        last = done.agg(F.max(F.regexp_extract("path", r"/([0-9]+)$", 1).try_cast("long"))).first()[0]
+        return 0 if last is None else last + 1
+
     def start(self, spark: SparkSession, trigger: str = FIVE_MINUTES,
               max_files_per_trigger: int | None = None) -> StreamingQuery:
         """Start the stream; ``trigger`` is a processing-time interval or ``"availableNow"``."""
@@ -115,8 +130,8 @@ class FactMergeStream:
 
     def current(self, spark: SparkSession, base: DataFrame) -> DataFrame:
         """The last complete snapshot, or ``base`` before the first batch."""
-        latest = CommitLog(spark, self.state_dir).latest_snapshot()
-        return spark.read.parquet(latest) if latest else base
+        last = CommitLog(spark, self.state_dir).latest(self._finished_batches(spark))
+        return spark.read.parquet(last.snapshot_path) if last else base
 
 
 def appointment_merge_stream(source: str, schema: StructType, state_dir: str, fact_path: str,
@@ -125,7 +140,8 @@ def appointment_merge_stream(source: str, schema: StructType, state_dir: str, fa
         return change_ops.merge_appointment_changes(spark.read.parquet(fact_path), consumed,
                                                     spark.read.parquet(dim_patient_path),
                                                     spark.read.parquet(dim_doctor_path))
-    return FactMergeStream("appointment_merge", source, schema, state_dir, merge)
+    return FactMergeStream("appointment_merge", source, schema, state_dir,
+                           lambda changes: change_ops.compact_changes(changes, "appt_id"), merge)
 
 
 def billing_merge_stream(source: str, schema: StructType, state_dir: str, fact_path: str,
@@ -133,4 +149,5 @@ def billing_merge_stream(source: str, schema: StructType, state_dir: str, fact_p
     def merge(spark: SparkSession, consumed: DataFrame) -> DataFrame:
         return change_ops.merge_billing_changes(spark.read.parquet(fact_path), consumed,
                                                 spark.read.parquet(dim_patient_path))
-    return FactMergeStream("billing_merge", source, schema, state_dir, merge)
+    return FactMergeStream("billing_merge", source, schema, state_dir,
+                           lambda changes: change_ops.compact_changes(changes, "bill_id"), merge)

@@ -8,7 +8,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from clinlake.operators.changes import capture_changes, merge_appointment_changes, merge_batch_log, APPOINTMENT_MERGE
+from clinlake.operators.changes import (APPOINTMENT_MERGE, appointment_history, capture_changes, change_feed, compact_changes,
+                                        merge_appointment_changes, merge_batch_log)
+from clinlake.operators.kpi import dept_appt_summary, dept_appt_summary_steps
 from clinlake.streaming.merge import appointment_merge_stream, CommitLog, FactMergeStream
 
 FACT = "appt_key long, appt_id string, patient_key long, doctor_key long, appt_date date, slot string, status string"
@@ -171,12 +173,85 @@ def test_stream_dedup_restart_emits_no_row_twice(spark, scratch):
     assert volume[(at(10), "INSERT")] == (1, 1) and volume[(at(10), "DELETE")] == (1, 1)
 
 
-def test_stream_stops_when_its_commit_log_is_lost(spark, scratch):
+def test_stream_and_readers_stop_when_the_commit_log_is_lost(spark, scratch):
     feed = spark.createDataFrame([(1, "x")], "seq long, value string")
-    stream = FactMergeStream("lost_log", "", feed.schema, f"{scratch}/lost-log", lambda _, consumed: consumed)
+    keep, merge = (lambda changes: changes), (lambda _, consumed: consumed)
+    stream = FactMergeStream("lost_log", "", feed.schema, f"{scratch}/lost-log", keep, merge)
     stream._apply(feed, 0)
     stream._apply(feed.selectExpr("seq + 1 AS seq", "value"), 1)
     assert stream.current(spark, feed).count() == 2
-    emptied = FactMergeStream("lost_log", "", feed.schema, f"{scratch}/lost-log-emptied", stream.merge)
-    with pytest.raises(RuntimeError, match="lacks 2 of the 2 batches"):
+    emptied = FactMergeStream("lost_log", "", feed.schema, f"{scratch}/lost-log-emptied", keep, merge)
+    assert emptied.current(spark, feed).count() == 1  # nothing was merged yet
+    with pytest.raises(RuntimeError, match="knows 0 of 2 merged batches"):
         emptied._apply(feed, 2)
+    # The stream's own checkpoint still tells that it finished two batches.
+    os.makedirs(f"{emptied.state_dir}/_checkpoint/commits")
+    for batch in range(2):
+        with open(f"{emptied.state_dir}/_checkpoint/commits/{batch}", "w") as file:
+            file.write("v1")
+    with pytest.raises(RuntimeError, match="knows 0 of 2 merged batches"):
+        emptied.current(spark, feed)
+
+
+def test_compacted_deliveries_merge_like_the_whole_feed(spark):
+    fact, changes, dp, dd = frames(spark)
+    want = sequential(FACT_ROWS, CHANGE_ROWS, DIM_PATIENT, DIM_DOCTOR)
+    for first in ("seq % 2 = 0", "seq % 2 = 1", "seq > 4"):
+        log = compact_changes(changes.where(first), "appt_id")
+        log = compact_changes(log.unionByName(changes.where(f"NOT ({first})")), "appt_id")
+        again = compact_changes(log.unionByName(changes), "appt_id")
+        assert log.count() == again.count() == 7  # of eight changes two fall into one batch of a1
+        assert Counter(map(tuple, merge_appointment_changes(fact, log, dp, dd).collect())) == want
+
+
+def test_history_holds_the_fact_of_any_time(spark):
+    fact, changes, dp, dd = frames(spark)
+    extra = [change(20, "a2", "INSERT", at(20), slot=None), change(21, "a1", "INSERT", at(21), date=dt.date(2026, 1, 1), status="COMPLETED"),
+             change(22, "a1", "INSERT", at(31), status="NO-SHOW")]  # the first two leave their rows as they are
+    changes = changes.unionByName(spark.createDataFrame(extra, CHANGES))
+    history = appointment_history(fact, changes, dp, dd).persist()
+    for minute in (-60, 1, 5, 6, 10, 13, 21, 31, 60):
+        held = history.where((F.col("valid_from").isNull() | (F.col("valid_from") < F.lit(at(minute))))
+                             & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.lit(at(minute)))))
+        want = merge_appointment_changes(fact, changes, dp, dd, before=at(minute))
+        assert Counter(map(tuple, held.drop("valid_from", "valid_to").collect())) == Counter(map(tuple, want.collect())), minute
+    spans = sorted((r["valid_from"], r["valid_to"]) for r in history.where("appt_key = 1 AND valid_from IS NOT NULL").collect()
+                   if r["valid_to"])
+    assert spans == [] and history.where("appt_key = 1").count() == 2
+
+
+def test_department_summary_goes_on_with_each_batch(spark):
+    fact, changes, dp, dd = frames(spark)
+    departments = dd.withColumn("department", F.when(F.col("doctor_key") == 3, "Ear"))
+    steps = dept_appt_summary_steps(appointment_history(fact, changes, dp, dd), departments).collect()
+    assert len(steps) == len({(r["window_start"], r["department"]) for r in steps})
+    for minute in (-60, 1, 6, 11, 60):
+        latest = {}
+        for row in sorted(steps, key=lambda r: (r["window_start"] is not None, r["window_start"])):
+            if row["window_start"] is None or row["window_start"] < at(minute):
+                latest[row["department"]] = tuple(row)[1:]
+        want = dept_appt_summary(merge_appointment_changes(fact, changes, dp, dd, before=at(minute)), departments).collect()
+        assert set(latest.values()) == set(map(tuple, want)), minute
+
+
+def test_changes_between_exports_merge_as_one_batch(spark):
+    layout = "appt_id string, appt_date date, patient_id string, doctor_id string, slot string, status string"
+    day = dt.date(2026, 1, 1)
+    old = [("a1", day, "p1", "D1", "9:00", "COMPLETED"), ("a2", dt.date(2026, 1, 2), "p2", "D2", "10:00", "SCHEDULED"),
+           ("gone", day, "p1", "D1", "9:00", "SCHEDULED")]
+    new = [old[0], (*old[1][:5], "CANCELLED"), (*old[1][:5], "COMPLETED"), ("a9", day, "p2", "D1", None, "SCHEDULED")]
+    order = ["appt_date", "slot", "status", "patient_id", "doctor_id"]
+    before, after = (spark.createDataFrame(rows, layout) for rows in (old, new))
+    feed = change_feed(before, after, "appt_id", order, at(0), last_seq=10).orderBy("seq").collect()
+    assert [(r["seq"], r["appt_id"], r["action"], r["is_update"], r["status"]) for r in feed] == [
+        (11, "a2", "DELETE", True, "SCHEDULED"), (12, "a2", "INSERT", True, "CANCELLED"), (13, "a2", "INSERT", True, "COMPLETED"),
+        (14, "a9", "INSERT", False, "SCHEDULED"), (15, "gone", "DELETE", False, "SCHEDULED")]
+    fact, _, dp, dd = frames(spark)
+    changes = change_feed(before, after, "appt_id", order, at(0))
+    merged = merge_appointment_changes(fact, changes, dp, dd)
+    want = Counter([*FACT_ROWS[:2], (3, "a2", 2, 3, dt.date(2026, 1, 2), "10:00", "COMPLETED"),
+                    (4, "a9", 2, 1, day, None, "SCHEDULED"), (5, "a9", 2, 2, day, None, "SCHEDULED")])
+    assert Counter(map(tuple, merged.collect())) == want
+    assert Counter(map(tuple, merge_appointment_changes(merged, changes, dp, dd).collect())) == want
+    none = change_feed(after, after, "appt_id", order, at(0))
+    assert none.count() == 0 and Counter(map(tuple, merge_appointment_changes(merged, none, dp, dd).collect())) == want

@@ -1,6 +1,13 @@
 """CSV records parsed from raw lines: quoting, malformed records and the manifest."""
 
-from clinlake.sources import csv_lines
+import os
+import uuid
+
+import pytest
+
+from clinlake.sources import csv_lines, files
+from clinlake.sources.tables import STAGING_LAYOUTS, read_staging
+from tests.helpers import bag
 
 
 def lines(spark, texts, name="f.csv"):
@@ -46,20 +53,50 @@ def test_manifest_counts_bytes_with_line_feeds(spark):
     assert (row["lines"], row["bytes"]) == (3, 3 + 3 + 1)
 
 
-def test_tolerant_csv_file_load_skips_short_and_long_records(spark, scratch):
-    import os
-    import uuid
+@pytest.fixture
+def upload(scratch):
+    """A made-up upload: a record over three lines, one with an open quote, a short and a long one."""
+    folder = os.path.join(scratch, f"csv-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "upload.csv"), "w", newline="") as file:
+        file.write('A,B,C\n1,x,"q,1"\n2,"first\n\nthird ""line""",\r\n3,z,w,extra\n4,,""\n5,y\n6,"open,a\n7,b,c\n')
+    return folder
+
+
+def test_records_may_span_lines_and_rejects_keep_their_place(spark, upload):
+    got = {r["line_no"]: tuple(r)[2:] for r in files.load_csv(spark, upload, ["a", "b", "c"]).collect()}
+    assert got == {2: ("1", "x", "q,1"), 3: ("2", 'first\n\nthird "line"', None), 7: ("4", None, ""), 10: ("7", "b", "c")}
+    bad = files.reject_csv(spark, upload, ["a", "b", "c"]).collect()
+    assert {(r["line_no"], r["line"], r["reason"]) for r in bad} == {
+        (6, "3,z,w,extra", "FIELD_COUNT"), (8, "5,y", "FIELD_COUNT"), (9, '6,"open,a', "UNCLOSED_QUOTE")}
+    assert all(r["file_name"].endswith("upload.csv") for r in bad)
 
-    from clinlake.sources.files import list_files, write_csv_staging
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, scratch):
     folder = os.path.join(scratch, f"csv-{uuid.uuid4().hex[:8]}")
     os.makedirs(folder)
-    # Made-up upload file: two good records, one short and one long record.
-    with open(os.path.join(folder, "upload.csv"), "w") as fh:
-        fh.write("A,B,C\n1,x,\"q,1\"\n2,y\n3,z,w,extra\n4,,\"\"\n")
-    staged = write_csv_staging(spark, folder, ["a", "b", "c"], os.path.join(scratch, f"staged-{uuid.uuid4().hex[:8]}"))
-    assert staged.count() == len(staged.collect()) == 2
-    assert staged.select("a").count() == 2
-    got = {r["a"]: (r["b"], r["c"]) for r in staged.collect()}
-    assert got == {"1": ("x", "q,1"), "4": (None, None)}
-    listing = list_files(spark, folder, "*.csv").collect()
+    for name, count in (("long.csv", 3000), ("short.csv", 2)):
+        with open(os.path.join(folder, name), "w") as file:
+            file.writelines(f"line {k}\n" for k in range(1, count + 1))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert files.read_lines(spark, folder).select("file_name").rdd.getNumPartitions() > 3
+        read = files.read_lines(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(read) == 3002 and all(r["line"] == f"line {r['line_no']}" for r in read)
+
+
+def test_csv_files_give_back_every_value(spark, odd, scratch):
+    for name, columns in STAGING_LAYOUTS.items():
+        table = read_staging(spark, odd, name)
+        path = os.path.join(scratch, f"csv-{uuid.uuid4().hex[:8]}")
+        table.write.options(header=True, escape='"', nullValue="", emptyValue='""', ignoreLeadingWhiteSpace=False,
+                            ignoreTrailingWhiteSpace=False).csv(path)
+        assert files.reject_csv(spark, path, columns).count() == 0
+        assert bag(files.load_csv(spark, path, columns).select(*columns).collect()) == bag(table.collect())
+
+
+def test_files_are_listed(spark, upload):
+    listing = files.list_files(spark, upload, "*.csv").collect()
     assert len(listing) == 1 and listing[0]["length"] > 0
