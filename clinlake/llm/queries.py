@@ -73,8 +73,7 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
 def predict_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Scores each document for toxicity with a model of the labelled documents that aren't held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", held_out().alias("held_out"), "text")
-    labels = read_table(spark, folder, "labels").where(F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    model = fit_toxicity_model(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = fit_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out()))
     return score_toxicity(docs, model).select(
         "doc_id", "held_out", F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"), F.size("passages").alias("n_passages"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm.text import run_hashes
+from clinlake.session import ensure_checkpoint_dir
 
 #: Labelled texts that a model is fitted on at most about; they are drawn evenly from all rows.
 MAX_TRAINING_TEXTS = 10_000
@@ -158,14 +159,19 @@ def _calibrate(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
     return model
 
 
-def fit_toxicity_model(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> ToxicityModel:
-    """Fits a model to ``labelled`` (text, toxic: 0 or 1), on about ``max_texts`` rows at most.
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> ToxicityModel:
+    """Fits a model to the ``docs`` (doc_id, text) that have ``labels`` (doc_id, toxic: 0 or 1).
 
-    Rows without a text or label are left out. With one class only, every text gets the same low score.
+    About ``max_texts`` labels are drawn at most, evenly from all. Only the texts of these are fetched,
+    and saved, as the fit reads them several times. Rows without an id, text or label are left out. With
+    one class only, every text gets the same low score.
     """
-    usable = labelled.select("text", "toxic").where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
+    ensure_checkpoint_dir(docs.sparkSession)
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     share = max_texts / max(1, usable.count())
-    drawn = usable if share >= 1 else usable.where(F.rand(SEED) < share)
+    sample = usable if share >= 1 else usable.where(F.rand(SEED) < share)
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
+    drawn = texts.join(F.broadcast(sample), "doc_id").select("text", "toxic").checkpoint()  # about max_texts ids
     model = _weigh_words(drawn)
     return _calibrate(model, drawn) if model.log_odds else model
 
