@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm.text import WHITESPACE
+from clinlake.session import ensure_checkpoint_dir
 
 LEAST_LENGTH = 12
 #: Labelled findings that a forest is grown from at most about; they are drawn evenly from all.
@@ -82,13 +83,19 @@ def describe_candidates(candidates: DataFrame) -> DataFrame:
         "*", *(features[name].cast("double").alias(name) for name in FEATURES))
 
 
-def fit_secret_filter(labelled: DataFrame, max_findings: int = MAX_TRAINING_FINDINGS) -> PipelineModel:
+def fit_secret_filter(labelled: DataFrame, max_findings: int = MAX_TRAINING_FINDINGS) -> PipelineModel | None:
     """Grows a random forest from ``labelled`` findings: word, before, after and is_secret.
 
-    About ``max_findings`` of them are used at most. Rows without a word or label are left out.
+    About ``max_findings`` of them are used at most. Rows without a word or label are left out. Without
+    any other rows there is no forest (None).
     """
-    usable = labelled.where(F.col("word").isNotNull() & F.col("is_secret").isNotNull())
-    share = max_findings / max(1, usable.count())
+    ensure_checkpoint_dir(labelled.sparkSession)
+    usable = labelled.where(F.col("word").isNotNull() & F.col("is_secret").isNotNull()).select(
+        "word", "before", "after", "is_secret").checkpoint()  # so that the texts behind it are searched once
+    number = usable.count()
+    if not number:
+        return None
+    share = max_findings / number
     drawn = usable if share >= 1 else usable.where(F.rand(SEED) < share)
     described = describe_candidates(drawn).withColumn("label", F.col("is_secret").cast("double"))
     return Pipeline(stages=[
@@ -97,14 +104,16 @@ def fit_secret_filter(labelled: DataFrame, max_findings: int = MAX_TRAINING_FIND
     ]).fit(described)
 
 
-def scan_secrets(docs: DataFrame, model: PipelineModel, threshold: float = 0.5) -> DataFrame:
+def scan_secrets(docs: DataFrame, model: PipelineModel | None, threshold: float = 0.5) -> DataFrame:
     """Every candidate in ``docs`` (doc_id, text) with the forest's verdict.
 
     Returns doc_id, at, masked (a third of the value, four characters at most, and its length), sha256, probability and is_secret.
-    Null and empty texts have no candidates. Repeated rows are reported each; other columns aren't read.
+    Without a forest every candidate counts as a secret, since nothing tells which are harmless; one that
+    learned from harmless findings alone finds none. Null and empty texts have no candidates. Repeated rows are reported each; other columns aren't read.
     """
-    judged = model.transform(describe_candidates(find_candidates(docs)))
-    probability = F.get(vector_to_array("probability"), F.lit(1))
+    described = describe_candidates(find_candidates(docs))
+    judged = model.transform(described) if model else described
+    probability = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)) if model else F.lit(1.0)
     return judged.select(
         "doc_id", "at", F.concat(F.expr("left(value, least(4, length(value) div 3))"), F.lit("*"), F.length("value").cast("string")).alias("masked"),
         F.sha2("value", 256).alias("sha256"), probability.alias("probability"),
