@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.llm.tokenizer import free_encoders
+
 ORDER = 4
 #: Labelled texts that are drawn evenly from all rows to fit a model on, about.
 MAX_TRAINING_TEXTS = 20_000
@@ -109,7 +111,7 @@ class LanguageModel:
         width = len(self.languages)
         self.unigrams = np.full((_SYMBOLS, width), 1.0 / _SYMBOLS)
         self.levels: list[Level] = []
-        for n in range(1, order + 1):
+        for n in range(1, order + 1) if counts else ():
             self._add_level(n, by_order[n])
         self.levels.reverse()
         self.bound = np.full(width, np.inf)
@@ -217,6 +219,8 @@ def fit_language_model(labelled: DataFrame, order: int = ORDER, max_texts: int =
     """
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
     numbers = {row.lang: row["count"] for row in usable.groupBy("lang").count().collect()}
+    if not numbers:
+        return LanguageModel({}, order)
     even = max_texts / max(1, sum(numbers.values()))
     shares = {lang: min(1.0, max(even, LEAST_TEXTS_PER_LANGUAGE / n)) for lang, n in numbers.items()}
     asides = {lang: share / CALIBRATION_SHARE if numbers[lang] >= LEAST_TO_CALIBRATE else 0.0 for lang, share in shares.items()}
@@ -247,6 +251,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.pandas_udf("lang_pred string, score double, entropy double, rejected boolean")
     def found(text: pd.Series) -> pd.DataFrame:
+        free_encoders()
         return shared.value.identify(text.tolist())
 
     names = ["lang_pred", "score", "entropy", "rejected"]

@@ -107,5 +107,10 @@ class TextEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
-    """The worker's own encoder for a file."""
+    """The worker's own encoder for a file. It outlives a task, so that the next one finds its words known."""
     return TextEncoder(path)
+
+
+def free_encoders() -> None:
+    """Gives back what a reused worker remembers of texts that it encoded for an earlier job."""
+    encoder.cache_clear()

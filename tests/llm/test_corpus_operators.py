@@ -204,7 +204,10 @@ def test_toxic_passages_are_found_in_unseen_texts(spark):
     # "grumpfel" and its endings are an insult made up for this test.
     insult = lambda k: " grumpfel" + "abcdefgh"[k % 8] + " "
     rows = [(make_text(k, 60) + (insult(k) + insult(k + 1) + make_text(k, 20)) * (k % 4 == 0), int(k % 4 == 0)) for k in range(240)]
-    model = fit_toxicity_model(spark.createDataFrame([*rows, (None, 1), ("x", None)], "text string, toxic int"))
+    rows += [(None, 1), ("x", None), ("grumpfelx", 0)]
+    texts = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(rows)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, toxic) for k, (_, toxic) in enumerate(rows)] + [(None, 1), (9999, 1)], "doc_id long, toxic int")
+    model = fit_toxicity_model(texts, labels)
     asked = spark.createDataFrame([("music grumpfelx grumpfely paper",), (make_text(999, 50),), (None,), ("",)], "text string")
     scores = [r.toxicity for r in score_toxicity(asked, model).collect()]
     assert scores[0] >= 0.3 > max(scores[1:])
