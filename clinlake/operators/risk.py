@@ -2,8 +2,7 @@
 
 Training rows are appointments that ended COMPLETED or NO-SHOW; the label is NO-SHOW.
 Features: doctor department, weekday and hour of the slot, patient gender and age, and the
-patient's own no-show history (leave-one-out for training rows, so a row never sees its own
-label). Training and scoring run on Spark ML, distributed over the fact's partitions.
+patient's no-shows on earlier dates. Training and scoring run on Spark ML, distributed over the fact's partitions.
 """
 
 from __future__ import annotations
@@ -12,10 +11,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.operators.star import lookup
+from clinlake.session import ensure_checkpoint_dir
 
 OUTCOMES = ("COMPLETED", "NO-SHOW")
 CATEGORICAL = ("department", "weekday", "gender")
@@ -32,21 +32,33 @@ def slot_hour(slot) -> F.Column:
             .otherwise(h))
 
 
+def _one_row_each(fact_appointment: DataFrame) -> DataFrame:
+    """One row per appointment: the fact repeats it for each spelling of its doctor. A finished row comes first."""
+    columns = ["appt_key", "patient_key", "doctor_key", "appt_date", "slot", "status"]
+    order = F.struct((~F.coalesce(F.col("status").isin(*OUTCOMES), F.lit(False))).alias("open"), *columns)
+    return fact_appointment.groupBy("appt_id").agg(F.min(order).alias("row")).select("appt_id", *(f"row.{c}" for c in columns))
+
+
+def _earlier_visits(appointments: DataFrame) -> DataFrame:
+    """Per patient and date the number of finished appointments on earlier dates, and of those missed."""
+    finished = F.col("status").isin(*OUTCOMES)
+    days = appointments.where(F.col("patient_key").isNotNull() & F.col("appt_date").isNotNull()).groupBy(
+        "patient_key", "appt_date").agg(F.count_if(finished).alias("n"), F.count_if(F.col("status") == "NO-SHOW").alias("missed"))
+    before = Window.partitionBy("patient_key").orderBy("appt_date").rowsBetween(Window.unboundedPreceding, -1)
+    return days.select("patient_key", "appt_date", F.sum("n").over(before).alias("visits"), F.sum("missed").over(before).alias("missed"))
+
+
 def appointment_features(fact_appointment: DataFrame, dim_patient: DataFrame, dim_doctor: DataFrame) -> DataFrame:
-    """One row per fact row with model features and, for finished visits, the label."""
-    patients = dim_patient.select("patient_key", "gender", "dob")
-    base = (fact_appointment
+    """One row per appointment with model features and, for finished visits, the label.
+
+    A patient's history ends on the day before the appointment, so no row knows its own outcome or a later one.
+    """
+    appointments = _one_row_each(fact_appointment)
+    rows = (appointments
             .join(lookup(dim_doctor, "doctor_key", "department"), "doctor_key", "left")
-            .join(patients, "patient_key", "left"))
-    history = (fact_appointment.where(F.col("status").isin(*OUTCOMES) & F.col("patient_key").isNotNull())
-               .groupBy("patient_key")
-               .agg(F.count(F.lit(1)).alias("h_n"), F.count_if(F.col("status") == "NO-SHOW").alias("h_ns")))
-    rows = base.join(history, "patient_key", "left")
-    finished = F.col("status").isin(*OUTCOMES)
-    own = F.when(finished, 1).otherwise(0)
-    own_ns = F.when(F.col("status") == "NO-SHOW", 1).otherwise(0)
-    n = F.coalesce(F.col("h_n"), F.lit(0)) - own
-    ns = F.coalesce(F.col("h_ns"), F.lit(0)) - own_ns
+            .join(dim_patient.select("patient_key", "gender", "dob"), "patient_key", "left")
+            .join(_earlier_visits(appointments), ["patient_key", "appt_date"], "left"))
+    n = F.coalesce("visits", F.lit(0))
     return rows.select(
         "appt_key", "appt_id", "patient_key", "doctor_key", "appt_date", "slot", "status",
         F.coalesce(F.col("department"), F.lit("unknown")).alias("department"),
@@ -54,9 +66,9 @@ def appointment_features(fact_appointment: DataFrame, dim_patient: DataFrame, di
         F.coalesce(F.col("gender"), F.lit("UNKNOWN")).alias("gender"),
         F.coalesce(slot_hour(F.col("slot")), F.lit(-1)).cast("double").alias("slot_hour"),
         F.coalesce(F.floor(F.months_between("appt_date", "dob") / 12), F.lit(-1)).cast("double").alias("age"),
-        F.when(n > 0, ns / n).otherwise(F.lit(-1.0)).cast("double").alias("prior_rate"),
+        F.when(n > 0, F.col("missed") / n).otherwise(F.lit(-1.0)).cast("double").alias("prior_rate"),
         n.cast("double").alias("prior_visits"),
-        F.when(finished, (F.col("status") == "NO-SHOW").cast("double")).alias("label"))
+        F.when(F.col("status").isin(*OUTCOMES), (F.col("status") == "NO-SHOW").cast("double")).alias("label"))
 
 
 def _pipeline() -> Pipeline:
@@ -85,7 +97,8 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def no_show_risk(fact_appointment: DataFrame, dim_patient: DataFrame, dim_doctor: DataFrame) -> DataFrame:
     """Scheduled appointments with their predicted no-show probability and a risk band."""
-    feats = appointment_features(fact_appointment, dim_patient, dim_doctor)
+    ensure_checkpoint_dir(fact_appointment.sparkSession)
+    feats = appointment_features(fact_appointment, dim_patient, dim_doctor).checkpoint()  # the fit reads them many times
     model = train_no_show_model(feats)
     base_rate = F.lit(feats.agg(F.avg("label")).first()[0] or 0.0)
     scheduled = score(model, feats.where(F.col("status") == "SCHEDULED"))

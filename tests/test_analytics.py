@@ -98,7 +98,24 @@ def test_identity_clusters_match_union_find(spark, odd):
     assert got == _brute_force(master.collect())
 
 
-def test_no_show_model_beats_chance_on_held_out_rows(spark):
+def test_features_know_neither_their_own_outcome_nor_later_ones(spark):
+    def features(outcome):
+        rows = [(k, f"a{k // 3}", 1, k % 3, dt.date(2025, 1, 1 + k // 3), "9:00", "NO-SHOW" if k // 3 < 2 else "COMPLETED")
+                for k in range(15)]  # five appointments, each with three spellings of its doctor
+        rows = [(*r[:6], outcome) if r[1] == "a2" else r for r in rows]
+        fact = spark.createDataFrame(rows, "appt_key long, appt_id string, patient_key long, doctor_key long, "
+                                           "appt_date date, slot string, status string")
+        patients = spark.createDataFrame([(1, "MALE", None)], "patient_key long, gender string, dob date")
+        doctors = spark.createDataFrame([(k, f"Dept{k}") for k in range(3)], "doctor_key long, department string")
+        return {r["appt_id"]: r for r in appointment_features(fact, patients, doctors).collect()}
+
+    came, missed = features("COMPLETED"), features("NO-SHOW")
+    history = lambda found: {k: (r["prior_visits"], r["prior_rate"]) for k, r in found.items()}
+    assert history(came) == {"a0": (0, -1), "a1": (1, 1), "a2": (2, 1), "a3": (3, 2 / 3), "a4": (4, 0.5)}
+    assert {k for k in came if history(came)[k] != history(missed)[k]} == {"a3", "a4"}
+
+
+def test_no_show_model_beats_chance_on_later_dates(spark):
     rnd = random.Random(7)
     rows = []
     for i in range(3000):
@@ -112,7 +129,8 @@ def test_no_show_model_beats_chance_on_held_out_rows(spark):
                                "patient_key long, gender string, dob date")
     dd = spark.createDataFrame([(k, f"Dept{k}") for k in range(5)], "doctor_key long, department string")
     feats = appointment_features(fact, dp, dd)
-    train, test = feats.randomSplit([0.8, 0.2], seed=3)
+    later = F.col("appt_date") >= dt.date(2025, 6, 1)
+    train, test = feats.where(~later), feats.where(later)
     model = train_no_show_model(train)
     scored = score(model, test).select("label", "no_show_probability").collect()
     pos = [r["no_show_probability"] for r in scored if r["label"] == 1.0]
