@@ -34,10 +34,10 @@ def non_negative(amount: Column) -> Column:
 
 
 def recompute_net(gross: Column, discount: Column, tax: Column, scale: int = 2) -> Column:
-    """gross - discount + tax with every missing part counted as 0; never NULL."""
+    """gross - discount + tax with every missing part counted as 0; NULL only where the sum is too large for the type."""
     zero = F.lit(0).cast(DecimalType(18, scale))
     total = F.coalesce(gross, zero) - F.coalesce(discount, zero) + F.coalesce(tax, zero)
-    return total.cast(DecimalType(18, scale))
+    return total.try_cast(DecimalType(18, scale))
 
 
 def _as_integer(c: Column, scale: int) -> Column:

@@ -11,6 +11,7 @@ from clinlake.operators import governance
 from clinlake.operators.research import research_visits
 from clinlake.plans.batch import build_star_schema
 from clinlake.plans.context import StarBuild
+from clinlake.session import lake_root
 from clinlake.sources.sinks import RunFolder
 from clinlake.sources.tables import STAGING_LAYOUTS
 
@@ -38,7 +39,9 @@ def _source_tables(spark: SparkSession, folder: str, star: RunFolder) -> dict[st
 
 
 def publish(spark: SparkSession, folder: str) -> tuple[RunFolder, dict, DataFrame]:
-    """Build the star schema, then write each role's datasets into ``<run>/<role>/<table>``.
+    """Build the star schema, then write each role's datasets below ``<lake>/published/<role>``.
+
+    No role's folder holds another's data or the unmasked tables, so access can be given by folder.
 
     Returns the run folder, the published datasets read back keyed by (role, table), and the
     manifest (role, table_name, row_count, masked).
@@ -47,10 +50,10 @@ def publish(spark: SparkSession, folder: str) -> tuple[RunFolder, dict, DataFram
     tables = _source_tables(spark, folder, star)
     published, rows = {}, []
     for role in governance.ROLES:
+        out = RunFolder.create(spark, folder, "published", root=f"{lake_root(spark)}/published/{role.lower()}")
         for name, df in governance.role_datasets(tables, role).items():
-            path_name = f"{role.lower()}/{name}"
-            published[(role, name)] = star.write(df, path_name)
-            rows.append((role, name, int(star.written[path_name]),
+            published[(role, name)] = out.write(df, name)
+            rows.append((role, name, int(out.written[name]),
                          role != ADMIN_ROLE and governance.has_contacts(df)))
     manifest = spark.createDataFrame(rows, "role string, table_name string, row_count bigint, masked boolean")
     return star, published, manifest

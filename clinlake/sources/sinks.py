@@ -25,9 +25,10 @@ def write_parquet(df: DataFrame, path: str) -> tuple[DataFrame, int]:
 
 def clustered(df: DataFrame, by: str) -> DataFrame:
     """Lay rows out by one column, NULL last: range partitions hold disjoint, ordered value
-    ranges and each partition is sorted, so every written file covers its own slice."""
+    ranges and each partition is sorted, so every written file covers its own slice. Rows without a
+    value may be many, so they are spread over several files by their other columns."""
     order = F.col(by).asc_nulls_last()
-    return df.repartitionByRange(order).sortWithinPartitions(order)
+    return df.repartitionByRange(order, F.when(F.col(by).isNull(), F.xxhash64(*df.columns))).sortWithinPartitions(order)
 
 
 def write_clustered(df: DataFrame, by: str, path: str) -> tuple[DataFrame, int]:

@@ -105,3 +105,10 @@ def test_masks(spark):
     assert [tuple(r) for r in masked] == [("XXXXXX1234", "***@***.com"), (None, "***@***.com"), ("XXXXXX123", "***@***.com")]
     admin = df.select(mask_phone("phone", ADMIN_ROLE).alias("p"), mask_email("email", ADMIN_ROLE).alias("e")).collect()
     assert [tuple(r) for r in admin] == [tuple(r) for r in df.collect()]
+
+
+def test_a_net_amount_too_large_for_its_type_is_null(spark):
+    top = "9" * 16
+    rows = spark.createDataFrame([(top, None, top), ("10", "3", None)], "g string, d string, t string").select(
+        recompute_net(*(parse_amount(c) for c in "gdt")).alias("net")).collect()
+    assert [r["net"] for r in rows] == [None, 7]
