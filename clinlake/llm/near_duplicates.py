@@ -2,7 +2,8 @@
 
 A text is its set of word runs. Equal sets are one node from the start, and the members of a band's
 bucket are first compared with a few of them only, so a group of thousands of copies costs a few rows
-for each. Only where a bucket still holds several groups after that, their members are compared.
+for each. Only where a bucket still holds several groups after that, their members are compared: in
+blocks, to which each set is sent once and not once for each pair.
 """
 
 from __future__ import annotations
@@ -31,14 +32,14 @@ SAMPLES = 640
 SKETCH_BITS = 2048
 #: The sketch estimate below which a pair is passed over if the threshold is 0.8, about five standard errors away.
 SIFTED_BELOW = 0.72
-#: Members of a bucket are first compared by so many words of their sketches, with as wide a margin for the larger error.
-FIRST_WORDS, FIRST_SIFTED_BELOW = 16, 0.69
 _ONE = np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Members of a bucket that all others are compared with first. A text that misses one often meets another.
 HUBS = 4
 #: Hashes that a worker holds at a time, so that they stay in its cache.
 _BLOCK = 1 << 16
+#: Hashes of a bucket's sets that are compared in one task, about; each set counts with its sketch.
+CELL_HASHES = 1 << 20
 
 
 def _multipliers() -> np.ndarray:
@@ -62,17 +63,17 @@ def plan_bands(similarity: float) -> tuple[int, int]:
     raise ValueError(f"{SAMPLES} samples are too few to find sets of similarity {similarity}")
 
 
-def _standard_error(similarity: float, words: int) -> float:
-    """Of the estimate from the first ``words`` of two sketches: the samples' part and that of the bits."""
-    share, fallen = 64 * words / SKETCH_BITS, 2 * SAMPLES * (1 - similarity)
+def _standard_error(similarity: float) -> float:
+    """Of the estimate from two sketches: the samples' part and that of the bits."""
+    fallen = 2 * SAMPLES * (1 - similarity)
     even = math.exp(-2 * fallen / SKETCH_BITS)
-    bits = share * SKETCH_BITS * (1 - even ** 2) / 4 - (share * even) ** 2 * fallen
-    return math.sqrt(similarity * (1 - similarity) / SAMPLES + bits / (2 * SAMPLES * even * share) ** 2)
+    bits = SKETCH_BITS * (1 - even ** 2) / 4 - even ** 2 * fallen
+    return math.sqrt(similarity * (1 - similarity) / SAMPLES + bits / (2 * SAMPLES * even) ** 2)
 
 
-def sifted_below(similarity: float, words: int, at_80: float) -> float:
-    """The bound ``at_80`` moved to another threshold, as many standard errors away from it."""
-    return similarity - (0.8 - at_80) * _standard_error(similarity, words) / _standard_error(0.8, words)
+def sifted_below(similarity: float) -> float:
+    """``SIFTED_BELOW`` moved to another threshold, as many standard errors away from it."""
+    return similarity - (0.8 - SIFTED_BELOW) * _standard_error(similarity) / _standard_error(0.8)
 
 
 def band_keys(samples: np.ndarray, count: int, rows: int) -> np.ndarray:
@@ -102,7 +103,7 @@ def _blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def _sign(sets: DataFrame, count: int, rows: int) -> DataFrame:
-    """The ``digest``, ``count`` ``bands`` and ``sketch`` of each set of ``sets`` (doc_id, shingles) that isn't empty.
+    """The ``digest``, ``count`` ``bands``, ``sketch`` and ``size`` of each set of ``sets`` (doc_id, shingles) that isn't empty.
 
     Equal sets have equal digests whatever the order of their hashes: the sums of these and of their squares.
     """
@@ -124,9 +125,10 @@ def _sign(sets: DataFrame, count: int, rows: int) -> DataFrame:
             lists = [pa.ListArray.from_arrays(
                 pa.array(np.arange(len(batch) + 1, dtype=np.int32) * part.shape[1]),
                 pa.array(part.view(np.int64).ravel())) for part in (digests, bands, sketches)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *lists], names=["doc_id", "digest", "bands", "sketch"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *lists, pc.list_value_length(column)],
+                                             names=["doc_id", "digest", "bands", "sketch", "size"])
 
-    return sets.mapInArrow(sign, "doc_id long, digest array<long>, bands array<long>, sketch array<long>")
+    return sets.mapInArrow(sign, "doc_id long, digest array<long>, bands array<long>, sketch array<long>, size int")
 
 
 def shingle_sets(docs: DataFrame, run: int) -> DataFrame:
@@ -137,10 +139,11 @@ def shingle_sets(docs: DataFrame, run: int) -> DataFrame:
         F.array_distinct(run_hashes(F.col("words"), run))).alias("shingles"))
 
 
-def _estimate(one: Column, other: Column, words: int = SKETCH_BITS // 64) -> Column:
-    """The similarity that the first ``words`` of two odd sketches suggest, from the share of bits that differ."""
-    differing = sum((F.bit_count(F.get(one, F.lit(k)).bitwiseXOR(F.get(other, F.lit(k)))) for k in range(words)), F.lit(0))
-    left = F.greatest(1 - 2 * differing / (64 * words), F.lit(1e-9))
+def _estimate(one: Column, other: Column) -> Column:
+    """The similarity that two odd sketches suggest, from the share of their bits that differ."""
+    words = range(SKETCH_BITS // 64)
+    differing = sum((F.bit_count(F.get(one, F.lit(k)).bitwiseXOR(F.get(other, F.lit(k)))) for k in words), F.lit(0))
+    left = F.greatest(1 - 2 * differing / SKETCH_BITS, F.lit(1e-9))
     return 1 + F.log(left) * SKETCH_BITS / (4 * SAMPLES)
 
 
@@ -163,6 +166,83 @@ def _sift(pairs: DataFrame, signed: DataFrame, below: float) -> DataFrame:
             .where(_estimate(F.col("a"), F.col("b")) >= below).select("src", "dst"))
 
 
+def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a column of lists, one behind the other, and where each list starts and ends."""
+    lengths = pc.list_value_length(column).to_numpy()
+    return pc.list_flatten(column).to_numpy().view(np.uint64), np.concatenate([[0], np.cumsum(lengths)])
+
+
+def link_groups(cell: pa.Table, percent: int, below: float) -> pa.Table:
+    """Links (src, dst) that join all groups of a cell (node, group, sketch, shingles) which similar sets connect.
+
+    Sketches sift the members of other groups, whole sets decide. Groups merge on the way, so there are
+    fewer links than groups however many members are alike.
+    """
+    nodes, group = cell["node"].to_numpy(), np.unique(cell["group"].to_numpy(), return_inverse=True)[1]
+    sketches = _lists(cell["sketch"])[0].reshape(len(nodes), -1)
+    hashes, ends = _lists(cell["shingles"])
+    words, codes = np.unique(hashes, return_inverse=True)
+    sizes, held = np.diff(ends), np.zeros(len(words), bool)
+    links = []
+    # a pair across groups has a member outside the largest one
+    for one in np.flatnonzero(group != np.bincount(group).argmax()):
+        smaller, larger = np.minimum(sizes, sizes[one]), np.maximum(sizes, sizes[one])
+        near = np.flatnonzero((group != group[one]) & (smaller > 0) & (100 * smaller >= percent * larger))
+        differing = np.bitwise_count(sketches[near] ^ sketches[one]).sum(axis=1, dtype=np.int64)
+        near = near[1 + np.log(np.maximum(1 - 2 * differing / SKETCH_BITS, 1e-9)) * SKETCH_BITS / (4 * SAMPLES) >= below]
+        if not len(near):
+            continue
+        own = codes[ends[one]:ends[one + 1]]
+        held[own] = True
+        starts = np.cumsum(sizes[near]) - sizes[near]
+        places = np.arange(sizes[near].sum()) + np.repeat(ends[near] - starts, sizes[near])
+        common = np.add.reduceat(held[codes[places]], starts, dtype=np.int64)
+        held[own] = False
+        linked = near[100 * common >= percent * (sizes[near] + sizes[one] - common)]
+        merged, firsts = np.unique(group[linked], return_index=True)
+        links += [(nodes[one], nodes[other]) for other in linked[firsts]]
+        group[np.isin(group, merged)] = group[one]
+    src, dst = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"src": src, "dst": dst})
+
+
+def _deal_cells(grouped: DataFrame) -> DataFrame:
+    """(bucket, one, other, node, group): the cells in which members of different groups of a bucket meet.
+
+    ``grouped`` has bucket, node, group and size. The largest group of a bucket and the rest of it are cut
+    into blocks of about ``CELL_HASHES``. Each block of the rest meets all other blocks, and those of the
+    largest group don't meet each other. Of buckets with the same members, one is dealt.
+    """
+    member = lambda seed: F.sum(F.xxhash64("node", F.lit(seed)).cast("decimal(38,0)"))
+    groups = grouped.groupBy("bucket", "group").agg(
+        F.sum(F.col("size") + SKETCH_BITS // 64).alias("cost"), member(0).alias("a"), member(1).alias("b"))
+    mixed = groups.groupBy("bucket").agg(
+        F.max(F.struct("cost", "group")).alias("main"), F.sum("cost").alias("cost"), F.count(F.lit(1)).alias("groups"),
+        F.sum("a").alias("a"), F.sum("b").alias("b")).where(F.col("groups") > 1)
+    blocks = lambda cost: F.ceil(cost / CELL_HASHES)
+    dealt = mixed.groupBy("a", "b").agg(F.min(F.struct("bucket", "main", "cost")).alias("first")).select(
+        "first.bucket", F.col("first.main.group").alias("main"), blocks(F.col("first.main.cost")).alias("n_main"),
+        blocks(F.col("first.cost") - F.col("first.main.cost")).alias("n_rest"))
+    of_main, last = F.col("group") == F.col("main"), F.col("n_main") + F.col("n_rest") - 1
+    hashed = F.xxhash64("node", "bucket")
+    placed = grouped.join(dealt, "bucket").select(
+        "bucket", "node", "group", "n_main", last.alias("last"), of_main.alias("of_main"),
+        F.when(of_main, F.pmod(hashed, "n_main")).otherwise(F.col("n_main") + F.pmod(hashed, "n_rest")).alias("block"))
+    met = F.when(F.col("of_main"), F.sequence("n_main", "last")).otherwise(
+        F.array_remove(F.sequence(F.lit(0).cast("long"), "last"), F.col("block")))
+    return placed.select("bucket", "node", "group", "block", F.explode(met).alias("met")).select(
+        "bucket", F.least("block", "met").alias("one"), F.greatest("block", "met").alias("other"), "node", "group")
+
+
+def _link_across(grouped: DataFrame, signed: DataFrame, docs: DataFrame, run: int, percent: int, below: float) -> DataFrame:
+    """Links (src, dst) between similar sets of different groups that share a bucket."""
+    cells = _deal_cells(grouped).checkpoint()
+    sets = shingle_sets(docs.join(cells.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), run)
+    members = cells.join(signed.select("node", "sketch").join(sets.withColumnRenamed("doc_id", "node"), "node"), "node")
+    return members.groupBy("bucket", "one", "other").applyInArrow(
+        lambda cell: link_groups(cell, percent, below), "src long, dst long")
+
+
 def group_near_duplicates(docs: DataFrame, run: int = RUN, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The group of each row of ``docs`` (doc_id, text): n_shingles, component_id and ``kept``.
 
@@ -175,15 +255,14 @@ def group_near_duplicates(docs: DataFrame, run: int = RUN, percent: int = SIMILA
     if percent < 2:
         raise ValueError("percent has to be 2 or more")
     threshold = min(percent, SIMILARITY_PERCENT) / 100
-    below = sifted_below(threshold, SKETCH_BITS // 64, SIFTED_BELOW)
-    first_below = sifted_below(threshold, FIRST_WORDS, FIRST_SIFTED_BELOW)
+    below = sifted_below(threshold)
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = shingle_sets(docs, run)
     signed = _sign(sets.where(F.col("doc_id").isNotNull()), *plan_bands(threshold)).checkpoint()
     nodes = signed.groupBy("digest").agg(F.min("doc_id").alias("node"))
     named = signed.join(nodes, "digest")
-    first = named.where(F.col("doc_id") == F.col("node")).select("node", "bands", "sketch").checkpoint()
+    first = named.where(F.col("doc_id") == F.col("node")).select("node", "bands", "sketch", "size").checkpoint()
     copies = named.where(F.col("doc_id") != F.col("node")).select(F.col("doc_id").alias("src"), F.col("node").alias("dst"))
 
     buckets = first.select("node", F.explode("bands").alias("bucket"))
@@ -198,22 +277,10 @@ def group_near_duplicates(docs: DataFrame, run: int = RUN, percent: int = SIMILA
     linked = _confirm(_sift(stars, first, below), docs, run, percent).checkpoint()
     groups = connected_components(linked)
 
-    group = F.coalesce("component", "node")
-    grouped = held.join(groups, "node", "left").select("bucket", "node", group.alias("group"))
-    mixed = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where(
-        F.col("low") < F.col("high")).select("bucket")
-    apart = grouped.join(mixed, "bucket").join(first, "node")
-    one, other = apart.alias("one"), apart.alias("other")
-    # of the buckets that two texts share, one alone proposes the pair
-    shared_bucket = F.array_min(F.array_intersect("one.bands", "other.bands"))
-    across = one.join(other, (F.col("one.bucket") == F.col("other.bucket"))
-                      & (F.col("one.group") < F.col("other.group"))
-                      & (_estimate(F.col("one.sketch"), F.col("other.sketch"), FIRST_WORDS) >= first_below)
-                      & (F.col("one.bucket") == shared_bucket)).select(
-        F.col("one.node").alias("src"), F.col("other.node").alias("dst"))
-    across = across.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).join(
-        stars, ["src", "dst"], "left_anti")
-    links = linked.union(_confirm(_sift(across, first, below).checkpoint(), docs, run, percent)).union(copies)
+    sizes = first.select("node", "size").groupBy("node").agg(F.max("size").alias("size"))
+    grouped = held.join(groups, "node", "left").join(sizes, "node").select(
+        "bucket", "node", F.coalesce("component", "node").alias("group"), "size")
+    links = linked.union(_link_across(grouped, first, docs, run, percent, below)).union(copies)
     components = connected_components(links)
     found = sets.select("doc_id", F.size("shingles").cast("long").alias("n_shingles")).join(
         components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
