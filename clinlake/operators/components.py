@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.session import ensure_checkpoint_dir
+from clinlake.session import cut_lineage
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -23,10 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pre-aggregated, and no step needs the neighbours of a node together. Steps are cut with
     reliable checkpoints. Null ends and loops are ignored.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     src, dst = F.col("src"), F.col("dst")
-    edges = (edges.where(src != dst).select(F.greatest(src, dst).alias("src"), F.least(src, dst).alias("dst"))
-             .distinct().checkpoint())
+    edges = cut_lineage(edges.where(src != dst).select(
+        F.greatest(src, dst).alias("src"), F.least(src, dst).alias("dst")).distinct())
     state = _state(edges)
     while state[0]:
         both = edges.union(edges.select(dst.alias("src"), src.alias("dst")))
@@ -40,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = (large.join(lowest, src == F.col("node")).select(dst.alias("src"), F.col("low").alias("dst"))
                  .where(src != dst))
         after = small.union(lowest.select(F.col("node").alias("src"), F.col("low").alias("dst"))).distinct()
-        edges = after.checkpoint()
+        edges = cut_lineage(after)
         new = _state(edges)
         if new == state:
             break

@@ -12,9 +12,10 @@ import datetime as _dt
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LAKE_CONF = "clinlake.lake.dir"
+_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(app_name: str = "clinlake", master: str | None = None,
@@ -61,6 +62,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` as a reliable checkpoint, whose shuffle files are removed once it is written.
+
+    Spark otherwise keeps them until the driver collects garbage, so the rounds of an iterative job pile up on
+    the executors' disks. Nothing reads them again: a lost executor's part is read from the checkpoint.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(_CLEANUP_CONF, None)
+    spark.conf.set(_CLEANUP_CONF, "true")
+    try:
+        return df.select("*").checkpoint()  # a new plan, since the setting is read when one is made
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP_CONF)
+        else:
+            spark.conf.set(_CLEANUP_CONF, before)
+
+
 def dataset_tag(folder: str) -> str:
     """A short, readable name for an input folder, used to separate outputs of different inputs."""
     base = folder.rstrip("/").split("/")[-1] or "root"
