@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clinlake.llm.text import lower_ascii, run_hashes, split_words
 from clinlake.operators.components import connected_components
-from clinlake.session import ensure_checkpoint_dir
+from clinlake.session import cut_lineage
 
 RUN = 5
 SIMILARITY_PERCENT = 80
@@ -236,7 +236,7 @@ def _deal_cells(grouped: DataFrame) -> DataFrame:
 
 def _link_across(grouped: DataFrame, signed: DataFrame, docs: DataFrame, run: int, percent: int, below: float) -> DataFrame:
     """Links (src, dst) between similar sets of different groups that share a bucket."""
-    cells = _deal_cells(grouped).checkpoint()
+    cells = cut_lineage(_deal_cells(grouped))
     sets = shingle_sets(docs.join(cells.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), run)
     members = cells.join(signed.select("node", "sketch").join(sets.withColumnRenamed("doc_id", "node"), "node"), "node")
     return members.groupBy("bucket", "one", "other").applyInArrow(
@@ -256,29 +256,28 @@ def group_near_duplicates(docs: DataFrame, run: int = RUN, percent: int = SIMILA
         raise ValueError("percent has to be 2 or more")
     threshold = min(percent, SIMILARITY_PERCENT) / 100
     below = sifted_below(threshold)
-    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = shingle_sets(docs, run)
-    signed = _sign(sets.where(F.col("doc_id").isNotNull()), *plan_bands(threshold)).checkpoint()
+    signed = cut_lineage(_sign(sets.where(F.col("doc_id").isNotNull()), *plan_bands(threshold)))
     nodes = signed.groupBy("digest").agg(F.min("doc_id").alias("node"))
     named = signed.join(nodes, "digest")
-    first = named.where(F.col("doc_id") == F.col("node")).select("node", "bands", "sketch", "size").checkpoint()
+    first = cut_lineage(named.where(F.col("doc_id") == F.col("node")).select("node", "bands", "sketch", "size"))
     copies = named.where(F.col("doc_id") != F.col("node")).select(F.col("doc_id").alias("src"), F.col("node").alias("dst"))
 
     buckets = first.select("node", F.explode("bands").alias("bucket"))
-    order = [F.xxhash64("node", F.lit(k)) for k in range(HUBS)]
-    shared = buckets.groupBy("bucket").agg(
-        F.min("node").alias("low"), F.max("node").alias("high"),
-        *(F.min_by("node", by).alias(f"hub{k}") for k, by in enumerate(order))).where(F.col("low") < F.col("high"))
-    held = buckets.join(shared, "bucket").select(
-        "bucket", "node", F.array_distinct(F.array(*(f"hub{k}" for k in range(HUBS)))).alias("hubs")).checkpoint()
+    shared = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where(
+        F.col("low") < F.col("high")).select("bucket")
+    members = cut_lineage(buckets.join(shared, "bucket"))  # most buckets hold one text and end here
+    hubs = members.groupBy("bucket").agg(F.array_distinct(F.array(
+        *(F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(HUBS)))).alias("hubs"))
+    held = members.join(hubs, "bucket")
     stars = held.select("node", F.explode("hubs").alias("hub")).where(F.col("node") != F.col("hub")).select(
         F.least("node", "hub").alias("src"), F.greatest("node", "hub").alias("dst")).distinct()
-    linked = _confirm(_sift(stars, first, below), docs, run, percent).checkpoint()
+    linked = cut_lineage(_confirm(_sift(stars, first, below), docs, run, percent))
     groups = connected_components(linked)
 
     sizes = first.select("node", "size").groupBy("node").agg(F.max("size").alias("size"))
-    grouped = held.join(groups, "node", "left").join(sizes, "node").select(
+    grouped = members.join(groups, "node", "left").join(sizes, "node").select(
         "bucket", "node", F.coalesce("component", "node").alias("group"), "size")
     links = linked.union(_link_across(grouped, first, docs, run, percent, below)).union(copies)
     components = connected_components(links)
