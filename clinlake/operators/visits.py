@@ -91,3 +91,24 @@ def link_bills_to_visits(billing_master: DataFrame, cleaned: DataFrame) -> DataF
         linked, ["patient_id", "bill_date"], "left").select(
         "bill_id", "patient_id", "bill_date", "net_amount", "visit.appt_id", "visit.visit_date",
         F.date_diff("bill_date", "visit.visit_date").alias("days_after_visit"))
+
+
+def care_episodes(billing_master: DataFrame, cleaned: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Each patient's completed visits as episodes of care, with their length and billed revenue.
+
+    An episode goes on as long as the next visit day comes at most ``gap_days`` later, in any department. A
+    bill counts in the episode of the visit that ``link_bills_to_visits`` gives it. Visits and bills are first
+    reduced to one row per patient and day, so a patient's bills never come together in one task.
+    """
+    visited = cleaned.where((F.col("status") == "COMPLETED") & F.col("appt_date").isNotNull()).select(
+        "patient_id", F.col("appt_date").alias("day"), F.lit(0).alias("bill"), F.lit(None).alias("net_amount"))
+    billed = link_bills_to_visits(billing_master, cleaned).where(F.col("visit_date").isNotNull()).select(
+        "patient_id", F.col("visit_date").alias("day"), F.lit(1).alias("bill"), "net_amount")
+    days = visited.distinct().union(billed).groupBy("patient_id", "day").agg(
+        F.sum("bill").alias("bills"), F.sum("net_amount").alias("revenue"))
+    in_order = Window.partitionBy("patient_id").orderBy("day")
+    goes_on = F.coalesce(F.date_diff("day", F.lag("day").over(in_order)) <= gap_days, F.lit(False))
+    numbered = days.withColumn("begins", (~goes_on).cast("int")).withColumn("episode", F.sum("begins").over(in_order))
+    return numbered.groupBy("patient_id", "episode").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("visit_days"),
+        F.sum("bills").alias("bills"), F.sum("revenue").cast("decimal(28,2)").alias("net_revenue")).drop("episode")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clinlake.operators import cleanse, quality, star
 from clinlake.operators.dedup import priority_merge
 from clinlake.plans.context import StarBuild
+from clinlake.session import cut_lineage
 from clinlake.sources.sinks import RunFolder
 from clinlake.sources.versions import Version, VersionedPlace
 
@@ -205,12 +206,26 @@ def patient_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clusters(StarBuild(spark, folder).patients_master)
 
 
+def _all_registers(b: StarBuild) -> DataFrame:
+    """One row per patient_id of the trusted, the untrusted and the branch register, in this order of trust."""
+    branch = cleanse.clean_patients_dirty(b.table("stg_patients_branch"))
+    return priority_merge([b.patients_trusted, b.patients_untrusted, branch], "patient_id", star.PATIENT_TIES)
+
+
 def patient_identity_clusters_with_names(spark: SparkSession, folder: str) -> DataFrame:
     """People registered under several ids, over all three registers."""
     from clinlake.operators.identity import patient_identity_clusters_with_names as clusters
-    b = StarBuild(spark, folder)
-    branch = cleanse.clean_patients_dirty(b.table("stg_patients_branch"))
-    return clusters(priority_merge([b.patients_trusted, b.patients_untrusted, branch], "patient_id", star.PATIENT_TIES))
+    return clusters(_all_registers(StarBuild(spark, folder)))
+
+
+def person_master(spark: SparkSession, folder: str) -> DataFrame:
+    """One best record per person over all three registers, written beside a crosswalk from every patient id."""
+    from clinlake.operators import identity
+    out = RunFolder.create(spark, folder, "person_master")
+    patients = cut_lineage(_all_registers(StarBuild(spark, folder)))
+    clusters = identity.patient_identity_clusters_with_names(patients)
+    crosswalk = out.write(identity.person_crosswalk(patients, clusters), "person_crosswalk")
+    return out.write(identity.person_master(patients, crosswalk), "person_master")
 
 
 def no_show_risk_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,8 @@ def research_visit_extract(spark: SparkSession, folder: str, secret: str | None
     return research_visits(b.appointments, b.patients_master, secret or secrets.token_hex(24))
 
 
-def _source_tables(spark: SparkSession, folder: str, star: RunFolder) -> dict[str, DataFrame]:
+def source_tables(spark: SparkSession, folder: str, star: RunFolder) -> dict[str, DataFrame]:
+    """The staging tables of a folder and the written tables of its star schema."""
     b = StarBuild(spark, folder)
     tables = {name: b.staging(name) for name in STAGING_LAYOUTS}
     tables.update({name: star.read(name) for name in star.written})
@@ -47,7 +48,7 @@ def publish(spark: SparkSession, folder: str) -> tuple[RunFolder, dict, DataFram
     manifest (role, table_name, row_count, masked).
     """
     star = build_star_schema(spark, folder)
-    tables = _source_tables(spark, folder, star)
+    tables = source_tables(spark, folder, star)
     published, rows = {}, []
     for role in governance.ROLES:
         out = RunFolder.create(spark, folder, "published", root=f"{lake_root(spark)}/published/{role.lower()}")

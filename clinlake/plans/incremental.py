@@ -7,7 +7,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinlake.operators import changes, kpi, ordering
+from clinlake.operators import changes, drift, kpi, ordering
 from clinlake.plans.context import StarBuild
 from clinlake.sources.sinks import RunFolder
 
@@ -63,12 +63,12 @@ def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
     return ordering.late_changes(StarBuild(spark, folder).table("appointment_changes"), "appt_id")
 
 
-def refresh_appointments(spark: SparkSession, folder: str, next_export: str) -> DataFrame:
+def refresh_appointments(spark: SparkSession, folder: str, next_export: str, b: StarBuild | None = None) -> DataFrame:
     """fact_appointment brought up to date from the next export, a table of the folder.
 
     What changed between the cleaned exports is written as a change feed, which the merge then reads.
     """
-    b = StarBuild(spark, folder)
+    b = b or StarBuild(spark, folder)
     new = StarBuild(spark, folder, stored_as={"stg_appointments": next_export}).appointments
     run = RunFolder.create(spark, folder, "refresh_appointments")
     order = ["appt_date", "slot", "status", "patient_id", "doctor_id"]
@@ -83,6 +83,16 @@ def refresh_appointments_from_export(spark: SparkSession, folder: str) -> DataFr
     return refresh_appointments(spark, folder, "stg_appointments_next")
 
 
+def fact_appointment_drift(spark: SparkSession, folder: str, next_export: str = "stg_appointments_next") -> DataFrame:
+    """Where the appointment fact, refreshed from the next export, differs from one rebuilt from that export."""
+    b = StarBuild(spark, folder)
+    merged = refresh_appointments(spark, folder, next_export, b)
+    rebuilt = StarBuild(spark, folder, stored_as={"stg_appointments": next_export})
+    rebuilt.dim_patient = b.dim_patient  # both are made from the same registers
+    return drift.appointment_drift(*(drift.appointments_with_ids(fact, b.dim_patient, doctors) for fact, doctors in (
+        (merged, b.dim_doctor), (rebuilt.appointment_rows, rebuilt.dim_doctor))))
+
+
 def merge_deliveries(spark: SparkSession, folder: str, deliveries: list[DataFrame]) -> DataFrame:
     """fact_appointment after the change feed has arrived in several deliveries, from a compacted log.
 

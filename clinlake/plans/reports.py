@@ -67,6 +67,11 @@ def link_bills_to_visits(spark: SparkSession, folder: str) -> DataFrame:
     return visits.link_bills_to_visits(b.billing_master, b.appointments)
 
 
+def care_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    b = StarBuild(spark, folder)
+    return visits.care_episodes(b.billing_master, b.appointments)
+
+
 def dept_appt_summary_exact(spark: SparkSession, folder: str) -> DataFrame:
     return visits.dept_appt_summary_exact(StarBuild(spark, folder).appointments)
 

@@ -62,6 +62,14 @@ class RunFolder:
         self.written[name] = rows
         return out
 
+    def discard(self) -> None:
+        """Delete the tables that this run has written, once nothing reads them any more."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        for name in self.written:
+            path = hadoop.Path(self.table_path(name))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self.written.clear()
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.table_path(name))
 
