@@ -10,7 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinlake.operators import star
+from clinlake.operators.cleanse import quarantine_billing
 from clinlake.plans.batch import build_star_schema
+from clinlake.plans.context import StarBuild
+from clinlake.sources.csv_lines import load_csv_lines, reject_csv_lines
 from clinlake.sources.sinks import RunFolder
 from clinlake.sources.tables import read_table
 from clinlake.streaming import merge, monitor
@@ -65,6 +69,24 @@ def stream_billing_merge(spark: SparkSession, folder: str) -> DataFrame:
     return streams["billing"].current(spark, star.read("fact_billing"))
 
 
+def stream_billing_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """fact_billing after the upload files have arrived as a stream, with rejects and erroneous bills written beside it.
+
+    Both come from the lines that the stream has kept, so they belong to the same state as the fact.
+    """
+    b, run = StarBuild(spark, folder), RunFolder.create(spark, folder, "billing_uploads")
+    master, patients = run.write(b.billing_master, "billing_master"), run.write(b.dim_patient, "dim_patient")
+    base = run.write(star.fact_billing(master, patients), "fact_billing")
+    stream = merge.billing_upload_stream(
+        merge.stream_path(folder, "bill_upload_lines"), read_table(spark, folder, "bill_upload_lines").schema, f"{run.path}/_stream",
+        *map(run.table_path, ("fact_billing", "billing_master", "dim_patient")))
+    stream.start(spark, "availableNow").awaitTermination()
+    lines = stream.consumed(spark)
+    run.write(reject_csv_lines(lines), "billing_rejects")
+    run.write(quarantine_billing(load_csv_lines(lines)), "billing_error")
+    return stream.current(spark, base)
+
+
 def dedup_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The appointment change feed read as a stream, each change written once."""
     run = RunFolder.create(spark, folder, "dedup_change_feed")

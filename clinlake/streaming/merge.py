@@ -28,6 +28,8 @@ from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from clinlake.operators import changes as change_ops
+from clinlake.operators.cleanse import TRUSTED
+from clinlake.operators.uploads import compact_upload_lines, merge_uploads
 from clinlake.sources.files import list_files
 
 FIVE_MINUTES = "5 minutes"
@@ -128,6 +130,11 @@ class FactMergeStream:
         writer = writer.trigger(availableNow=True) if trigger == "availableNow" else writer.trigger(processingTime=trigger)
         return writer.start()
 
+    def consumed(self, spark: SparkSession) -> DataFrame:
+        """What is kept of the changes consumed so far; it belongs to the last complete snapshot."""
+        last = CommitLog(spark, self.state_dir).latest(self._finished_batches(spark))
+        return spark.read.schema(self.schema).parquet(last.changes_path) if last else spark.createDataFrame([], self.schema)
+
     def current(self, spark: SparkSession, base: DataFrame) -> DataFrame:
         """The last complete snapshot, or ``base`` before the first batch."""
         last = CommitLog(spark, self.state_dir).latest(self._finished_batches(spark))
@@ -144,6 +151,15 @@ def appointment_merge_stream(source: str, schema: StructType, state_dir: str, fa
                            lambda changes: change_ops.compact_changes(changes, "appt_id"), merge)
 
 
+def billing_upload_stream(source: str, schema: StructType, state_dir: str, fact_path: str, master_path: str,
+                          dim_patient_path: str) -> FactMergeStream:
+    """Uploaded lines (file_name, line_no, line) merged into the billing fact; trusted bills of the master keep their row."""
+    def merge(spark: SparkSession, consumed: DataFrame) -> DataFrame:
+        trusted = spark.read.parquet(master_path).where(F.col("data_source") == TRUSTED).select("bill_id")
+        return merge_uploads(spark.read.parquet(fact_path), consumed, trusted, spark.read.parquet(dim_patient_path))
+    return FactMergeStream("billing_uploads", source, schema, state_dir, compact_upload_lines, merge)
+
+
 def billing_merge_stream(source: str, schema: StructType, state_dir: str, fact_path: str,
                          dim_patient_path: str) -> FactMergeStream:
     def merge(spark: SparkSession, consumed: DataFrame) -> DataFrame:
