@@ -7,6 +7,8 @@ any filter a reader adds, and stored source values never change.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,19 +58,26 @@ def raw_contacts(sources: list[DataFrame]) -> DataFrame:
     return out.where(F.col("value").isNotNull()).distinct()
 
 
+def count_contact_cells(published: dict[tuple[str, str], DataFrame]) -> DataFrame | None:
+    """Per role, table and value how many phone or email cells hold it; None without such columns.
+
+    Masked cells have few values, one of them in every row, so each is looked up once and not per cell.
+    """
+    counts = [df.where(F.col(c).isNotNull()).groupBy(F.lit(role).alias("role"), F.lit(table).alias("table_name"), F.col(c).alias("value"))
+              .agg(F.count(F.lit(1)).alias("cells"))
+              for (role, table), df in published.items() for c in CONTACT_COLUMNS if c in df.columns]
+    return reduce(DataFrame.unionByName, counts) if counts else None
+
+
 def contact_exposure_audit(spark: SparkSession, published: dict[tuple[str, str], DataFrame],
                            contacts: DataFrame) -> DataFrame:
     """Per published (role, table): cells of its phone/email columns equal to a raw contact."""
-    cells = [df.select(F.lit(role).alias("role"), F.lit(table).alias("table_name"), F.col(c).alias("value"))
-             for (role, table), df in published.items() for c in CONTACT_COLUMNS if c in df.columns]
+    cells = count_contact_cells(published)
     listing = spark.createDataFrame(list(published.keys()), "role string, table_name string")
-    if not cells:
+    if cells is None:
         return listing.withColumn("leaked_values", F.lit(0).cast("long"))
-    union = cells[0]
-    for p in cells[1:]:
-        union = union.unionByName(p)
-    leaks = (union.join(contacts, "value", "left_semi")
-             .groupBy("role", "table_name").agg(F.count(F.lit(1)).alias("leaked_values")))
+    leaks = (cells.join(contacts, "value", "left_semi")
+             .groupBy("role", "table_name").agg(F.sum("cells").alias("leaked_values")))
     return listing.join(leaks, ["role", "table_name"], "left").select(
         "role", "table_name", F.coalesce(F.col("leaked_values"), F.lit(0)).cast("long").alias("leaked_values"))
 

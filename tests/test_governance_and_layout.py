@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from clinlake.functions.masks import ADMIN_ROLE, ANALYST_ROLE, DOCTOR_ROLE
+from clinlake.operators import governance as role_tables
 from clinlake.plans import batch, governance, reports
 from clinlake.sources.sinks import file_ranges
 
@@ -34,3 +35,12 @@ def test_kpi_plans_have_no_python_and_push_filters(spark, small):
         assert "Python" not in plan and "ArrowEval" not in plan
     plan = batch.clean_billing_dirty(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(bill_id)]" in plan
+
+
+def test_equal_masked_cells_are_looked_up_once(spark):
+    # made-up contacts, all masked alike
+    masked = spark.range(100).select(F.lit("***@***.com").alias("email"), F.lit("XXXXXX1234").alias("phone"))
+    cells = role_tables.count_contact_cells({("R", "t"): masked})
+    assert _bag(cells.select("value", "cells")) == {("***@***.com", 100): 1, ("XXXXXX1234", 100): 1}
+    contacts = spark.createDataFrame([("XXXXXX1234",)], "value string")
+    assert role_tables.contact_exposure_audit(spark, {("R", "t"): masked}, contacts).first()["leaked_values"] == 100
