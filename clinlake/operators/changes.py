@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.operators.keys import assign_keys
-from clinlake.operators.star import lookup
+from clinlake.operators.star import FOLDED_COLUMNS, doctor_lists, folded_rows, lookup
 from clinlake.session import ensure_checkpoint_dir
 
 BATCH_INTERVAL = "5 minutes"
@@ -76,10 +76,12 @@ class MergeSpec:
     key_column: str                # surrogate key of the fact
     update_columns: tuple          # columns a matched change overwrites, NULL included
     fact_columns: tuple            # output column order
+    folded: bool = False           # one row stands for several of the fact, with as many keys
 
 
 APPOINTMENT_MERGE = MergeSpec("appointment", "appt_id", "appt_key", ("appt_date", "slot", "status"),
                               ("appt_key", "appt_id", "patient_key", "doctor_key", "appt_date", "slot", "status"))
+FOLDED_MERGE = MergeSpec("appointment", "appt_id", "appt_key", ("appt_date", "slot", "status"), tuple(FOLDED_COLUMNS), True)
 BILLING_MERGE = MergeSpec("billing", "bill_id", "bill_key", ("bill_date", "net_amount", "payment_mode"),
                           ("bill_key", "bill_id", "patient_key", "bill_date", "net_amount", "payment_mode"))
 
@@ -120,8 +122,9 @@ def _insert_span(inserts: DataFrame, spec: MergeSpec, creation_columns: list[str
 
 
 def _find_present(fact: DataFrame, ids: DataFrame, spec: MergeSpec) -> tuple[DataFrame, int]:
-    """The ``ids`` that the fact holds, and its largest key, from one scan of two columns."""
-    marked = fact.select(spec.id_column, spec.key_column).join(ids.withColumn("__hit", F.lit(True)), spec.id_column, "left")
+    """The ``ids`` that the fact holds, and its largest key, from one scan."""
+    last_key = F.col(spec.key_column) + folded_rows() - 1 if spec.folded else F.col(spec.key_column)
+    marked = fact.select(spec.id_column, last_key.alias(spec.key_column)).join(ids.withColumn("__hit", F.lit(True)), spec.id_column, "left")
     held = F.when(F.col("__hit"), F.col(spec.id_column)).alias(spec.id_column)
     found = marked.groupBy(held).agg(F.max(spec.key_column).alias("__top")).checkpoint()
     return found.where(F.col(spec.id_column).isNotNull()).select(spec.id_column), found.agg(F.max("__top")).first()[0] or 0
@@ -136,7 +139,8 @@ def _created(fact: DataFrame, span: DataFrame, spec: MergeSpec, creation_columns
     rows = look_up(fresh)
     keys = [c for c in spec.fact_columns if c not in (spec.key_column, *spec.update_columns)]
     order = [F.col("__batch").asc(), *(F.col(c).asc_nulls_last() for c in keys)]
-    return assign_keys(rows.select("__batch", *keys, *spec.update_columns), spec.key_column, order, start=int(top))
+    return assign_keys(rows.select("__batch", *keys, *spec.update_columns), spec.key_column, order, start=int(top),
+                       width=folded_rows() if spec.folded else None)
 
 
 def _apply(fact: DataFrame, inserts: DataFrame, spec: MergeSpec, creation_columns: list[str], look_up) -> DataFrame:
@@ -151,9 +155,17 @@ def _apply(fact: DataFrame, inserts: DataFrame, spec: MergeSpec, creation_column
     return updated.unionByName(_created(fact, span, spec, creation_columns, look_up).select(*spec.fact_columns))
 
 
-def _appointment_keys(dim_patient: DataFrame, dim_doctor: DataFrame):
-    return lambda rows: (rows.join(lookup(dim_patient, "patient_id", "patient_key"), "patient_id", "left")
-                         .join(lookup(dim_doctor, "doctor_id", "doctor_key"), "doctor_id", "left"))
+def _appointment_merge(fact: DataFrame) -> MergeSpec:
+    return FOLDED_MERGE if "doctor_steps" in fact.columns else APPOINTMENT_MERGE
+
+
+def _appointment_keys(spec: MergeSpec, dim_patient: DataFrame, dim_doctor: DataFrame):
+    doctors = doctor_lists(dim_doctor) if spec.folded else lookup(dim_doctor, "doctor_id", "doctor_key")
+
+    def look_up(rows: DataFrame) -> DataFrame:
+        found = rows.join(lookup(dim_patient, "patient_id", "patient_key"), "patient_id", "left").join(doctors, "doctor_id", "left")
+        return found.withColumn("copies", F.lit(1).cast("long")) if spec.folded else found
+    return look_up
 
 
 def merge_appointment_changes(fact: DataFrame, changes: DataFrame, dim_patient: DataFrame,
@@ -163,9 +175,11 @@ def merge_appointment_changes(fact: DataFrame, changes: DataFrame, dim_patient:
     ``before`` (a timestamp) applies only the batches whose window starts before it.
     A new appointment gets one row per doctor-dimension row of its doctor_id (one row with a
     NULL doctor key when there is none) and its patient key from the patient dimension.
+    A folded fact gives a folded one, and moves many times fewer rows.
     """
-    return _apply(fact, applied_inserts(changes, "appt_id", before), APPOINTMENT_MERGE, ["patient_id", "doctor_id"],
-                  _appointment_keys(dim_patient, dim_doctor))
+    spec = _appointment_merge(fact)
+    return _apply(fact, applied_inserts(changes, "appt_id", before), spec, ["patient_id", "doctor_id"],
+                  _appointment_keys(spec, dim_patient, dim_doctor))
 
 
 def merge_billing_changes(fact: DataFrame, changes: DataFrame, dim_patient: DataFrame, before=None) -> DataFrame:
@@ -183,8 +197,9 @@ def appointment_history(fact: DataFrame, changes: DataFrame, dim_patient: DataFr
     Adds valid_from and valid_to, the starts of the batches that began and ended a version: NULL for
     rows of ``fact`` as they are, and for versions that still hold. A batch that leaves all values as
     they were begins none. So the fact as of any time is a filter, and no past state is stored whole.
+    A folded fact gives a folded history.
     """
-    spec = APPOINTMENT_MERGE
+    spec = _appointment_merge(fact)
     ensure_checkpoint_dir(fact.sparkSession)
     inserts = applied_inserts(changes, spec.id_column)
     values = F.struct(*spec.update_columns)
@@ -196,7 +211,7 @@ def appointment_history(fact: DataFrame, changes: DataFrame, dim_patient: DataFr
                          (F.row_number().over(in_time) == 1).alias("first")).checkpoint()
 
     span = _insert_span(inserts, spec, ["patient_id", "doctor_id"]).checkpoint()
-    created = _created(fact, span, spec, ["patient_id", "doctor_id"], _appointment_keys(dim_patient, dim_doctor))
+    created = _created(fact, span, spec, ["patient_id", "doctor_id"], _appointment_keys(spec, dim_patient, dim_doctor))
     keys = [c for c in spec.fact_columns if c not in spec.update_columns]
     standing = fact.select(*keys, values.alias("before"))
     first = steps.where("first").select(spec.id_column, F.struct("values", "valid_from", "valid_to").alias("step"))
