@@ -8,6 +8,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.operators import changes, drift, kpi, ordering
+from clinlake.operators.star import appointment_rows, doctor_lists, first_rows, unfold_appointments
 from clinlake.plans.context import StarBuild
 from clinlake.sources.sinks import RunFolder
 
@@ -15,19 +16,27 @@ from clinlake.sources.sinks import RunFolder
 AS_OF = _dt.datetime(2026, 7, 4, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
 
-def merged_fact_appointment(b: StarBuild, before=None) -> DataFrame:
-    return changes.merge_appointment_changes(b.fact_appointment, b.table("appointment_changes"), b.dim_patient,
+def merged_appointments(b: StarBuild, before=None) -> DataFrame:
+    """The merged fact_appointment, folded."""
+    return changes.merge_appointment_changes(b.folded_appointments, b.table("appointment_changes"), b.dim_patient,
                                              b.dim_doctor, before=before)
 
 
+def merged_fact_appointment(b: StarBuild, before=None) -> DataFrame:
+    return unfold_appointments(merged_appointments(b, before))
+
+
+def _write_appointments(run: RunFolder, folded: DataFrame) -> DataFrame:
+    return run.write(folded, "fact_appointment", cluster_by="appt_date", unfold=unfold_appointments)
+
+
 def merged_fact_billing(b: StarBuild, before=None) -> DataFrame:
     return changes.merge_billing_changes(b.fact_billing, b.table("billing_changes"), b.dim_patient, before=before)
 
 
 def merge_appointment_changes(spark: SparkSession, folder: str) -> DataFrame:
     """fact_appointment after every batch of the appointment change feed, written as a snapshot."""
-    merged = merged_fact_appointment(StarBuild(spark, folder))
-    return RunFolder.create(spark, folder, "merge_appointment").write(merged, "fact_appointment", cluster_by="appt_date")
+    return _write_appointments(RunFolder.create(spark, folder, "merge_appointment"), merged_appointments(StarBuild(spark, folder)))
 
 
 def merge_billing_changes(spark: SparkSession, folder: str) -> DataFrame:
