@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 COMPARED = ("patient_id", "doctor_id", "appt_date", "slot", "status")
@@ -18,14 +18,18 @@ def appointment_drift(merged: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """One row per appointment and column whose sets of values differ between the two facts.
 
     merged_value and rebuilt_value are the smallest values that only one of them has. An appointment that one
-    fact lacks gives a single row, for appt_id. Both facts are reduced to their distinct values before they
-    meet, and only differing values go on to be grouped by appointment.
+    fact lacks gives a single row, for appt_id. The rows of an appointment meet once, and only those of
+    appointments with a row that one fact lacks are taken apart into values.
     """
     columns = ("appt_id", *COMPARED)
     sides = merged.select(*columns, F.lit(True).alias("merged")).unionByName(rebuilt.select(*columns, F.lit(False).alias("merged")))
-    values = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns))
-    held = sides.select("appt_id", "merged", F.inline(values)).groupBy("appt_id", "column_name", "value").agg(
+    of_both = sides.repartition("appt_id").groupBy(*columns).agg(
         F.bool_or("merged").alias("in_merged"), F.bool_and("merged").alias("only_merged"))
+    one_lacks = F.bool_or(~F.col("in_merged") | F.col("only_merged")).over(Window.partitionBy("appt_id"))
+    suspects = of_both.withColumn("one_lacks", one_lacks).where("one_lacks")
+    values = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns))
+    held = suspects.select("appt_id", "in_merged", "only_merged", F.inline(values)).groupBy("appt_id", "column_name", "value").agg(
+        F.bool_or("in_merged").alias("in_merged"), F.bool_and("only_merged").alias("only_merged"))
     apart = held.where(~F.col("in_merged") | F.col("only_merged"))
     differing = apart.groupBy("appt_id", "column_name").agg(
         F.min(F.when(F.col("in_merged"), F.col("value"))).alias("merged_value"),

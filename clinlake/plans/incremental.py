@@ -72,8 +72,8 @@ def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
     return ordering.late_changes(StarBuild(spark, folder).table("appointment_changes"), "appt_id")
 
 
-def refresh_appointments(spark: SparkSession, folder: str, next_export: str, b: StarBuild | None = None) -> DataFrame:
-    """fact_appointment brought up to date from the next export, a table of the folder.
+def refresh_appointments(spark: SparkSession, folder: str, next_export: str, b: StarBuild | None = None) -> tuple[DataFrame, DataFrame]:
+    """fact_appointment brought up to date from the next export, a table of the folder: as written, and folded.
 
     What changed between the cleaned exports is written as a change feed, which the merge then reads.
     """
@@ -83,23 +83,25 @@ def refresh_appointments(spark: SparkSession, folder: str, next_export: str, b:
     order = ["appt_date", "slot", "status", "patient_id", "doctor_id"]
     feed = changes.change_feed(b.appointments, new, "appt_id", order, _dt.datetime.now(_dt.timezone.utc))
     written = run.write(feed, "appointment_changes")
-    merged = changes.merge_appointment_changes(b.fact_appointment, written, b.dim_patient, b.dim_doctor)
-    return run.write(merged, "fact_appointment", cluster_by="appt_date")
+    merged = changes.merge_appointment_changes(b.folded_appointments, written, b.dim_patient, b.dim_doctor)
+    return _write_appointments(run, merged), merged
 
 
 def refresh_appointments_from_export(spark: SparkSession, folder: str) -> DataFrame:
     """fact_appointment after the following day's export has arrived."""
-    return refresh_appointments(spark, folder, "stg_appointments_next")
+    return refresh_appointments(spark, folder, "stg_appointments_next")[0]
 
 
 def fact_appointment_drift(spark: SparkSession, folder: str, next_export: str = "stg_appointments_next") -> DataFrame:
     """Where the appointment fact, refreshed from the next export, differs from one rebuilt from that export."""
     b = StarBuild(spark, folder)
-    merged = refresh_appointments(spark, folder, next_export, b)
+    merged = refresh_appointments(spark, folder, next_export, b)[1]
     rebuilt = StarBuild(spark, folder, stored_as={"stg_appointments": next_export})
     rebuilt.dim_patient = b.dim_patient  # both are made from the same registers
-    return drift.appointment_drift(*(drift.appointments_with_ids(fact, b.dim_patient, doctors) for fact, doctors in (
-        (merged, b.dim_doctor), (rebuilt.appointment_rows, rebuilt.dim_doctor))))
+    # All rows of an appointment name the same doctor_id, so the first one is enough to compare.
+    fact = appointment_rows(rebuilt.appointments, b.dim_patient, doctor_lists(rebuilt.dim_doctor))
+    return drift.appointment_drift(drift.appointments_with_ids(first_rows(merged), b.dim_patient, b.dim_doctor),
+                                   drift.appointments_with_ids(fact, b.dim_patient, rebuilt.dim_doctor))
 
 
 def merge_deliveries(spark: SparkSession, folder: str, deliveries: list[DataFrame]) -> DataFrame:
