@@ -115,8 +115,12 @@ def merge_deliveries(spark: SparkSession, folder: str, deliveries: list[DataFram
     for number, delivery in enumerate(deliveries, 1):
         known = log.unionByName(delivery) if log else delivery
         log = run.write(changes.compact_changes(known, "appt_id"), f"change_log_{number}")
-    merged = changes.merge_appointment_changes(b.fact_appointment, log, b.dim_patient, b.dim_doctor)
-    return run.write(merged, "fact_appointment", cluster_by="appt_date")
+    return _write_appointments(run, changes.merge_appointment_changes(b.folded_appointments, log, b.dim_patient, b.dim_doctor))
+
+
+def _history(b: StarBuild) -> DataFrame:
+    return unfold_appointments(changes.appointment_history(b.folded_appointments, b.table("appointment_changes"),
+                                                           b.dim_patient, b.dim_doctor))
 
 
 def fact_appointment_history(spark: SparkSession, folder: str) -> DataFrame:
