@@ -125,8 +125,7 @@ def _history(b: StarBuild) -> DataFrame:
 
 def fact_appointment_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each row of fact_appointment with its period of validity."""
-    b = StarBuild(spark, folder)
-    return changes.appointment_history(b.fact_appointment, b.table("appointment_changes"), b.dim_patient, b.dim_doctor)
+    return _history(StarBuild(spark, folder))
 
 
 def dept_appt_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
