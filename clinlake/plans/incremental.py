@@ -131,6 +131,5 @@ def fact_appointment_history(spark: SparkSession, folder: str) -> DataFrame:
 def dept_appt_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The department summary, and each department's new figures after every batch that changes them, written."""
     b = StarBuild(spark, folder)
-    history = changes.appointment_history(b.fact_appointment, b.table("appointment_changes"), b.dim_patient, b.dim_doctor)
-    totals = kpi.dept_appt_summary_steps(history, b.dim_doctor)
+    totals = kpi.dept_appt_summary_steps(_history(b), b.dim_doctor)
     return RunFolder.create(spark, folder, "dept_summary").write(totals, "dept_appt_summary_steps")
