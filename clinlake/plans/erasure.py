@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinlake.operators import changes, erasure
 from clinlake.operators.governance import PUBLISHED_TABLES
+from clinlake.operators.star import folded_rows, unfold_appointments
 from clinlake.plans.batch import build_star_schema
+from clinlake.plans.context import StarBuild
 from clinlake.plans.governance import source_tables
 from clinlake.session import cut_lineage
 from clinlake.sources.sinks import RunFolder
 from clinlake.sources.tables import read_table
 
 
+def _fact_rows(fact: DataFrame) -> int:
+    """How many rows a fact has, folded or not."""
+    return fact.agg(F.sum(folded_rows())).first()[0] or 0 if "doctor_steps" in fact.columns else fact.count()
+
+
 def erase(spark: SparkSession, folder: str, requests: DataFrame) -> tuple[RunFolder, DataFrame]:
     """Writes all tables without the patients of ``requests`` (patient_id), then merges the change feeds.
 
@@ -23,8 +31,9 @@ def erase(spark: SparkSession, folder: str, requests: DataFrame) -> tuple[RunFol
     Returns the run folder and a report: table_name, rows_removed and rows_left.
     """
     patients = cut_lineage(requests.select("patient_id").where("patient_id IS NOT NULL").distinct())
-    star = build_star_schema(spark, folder)
-    tables = source_tables(spark, folder, star)
+    build = StarBuild(spark, folder)
+    star = build_star_schema(spark, folder, build=build)
+    tables = source_tables(spark, folder, star) | {"fact_appointment": build.folded_appointments}
     kept = erasure.erase_patients(tables, patients)
     out = RunFolder.create(spark, folder, "erased")
     removed = {}
@@ -40,9 +49,10 @@ def erase(spark: SparkSession, folder: str, requests: DataFrame) -> tuple[RunFol
     }
     for name, (id_column, date, merge) in merges.items():
         fact = kept[name]
-        removed[name] = tables[name].count() - fact.count()
+        removed[name] = _fact_rows(tables[name]) - _fact_rows(fact)
         feed = read_table(spark, folder, f"{name.removeprefix('fact_')}_changes")
-        out.write(merge(fact, erasure.changes_to_keep(feed, patients, tables[name], fact, id_column)), name, cluster_by=date)
+        out.write(merge(fact, erasure.changes_to_keep(feed, patients, tables[name], fact, id_column)), name, cluster_by=date,
+                  unfold=unfold_appointments if name == "fact_appointment" else None)
     star.discard()
     rows = [(name, removed[name], out.written[name]) for name in PUBLISHED_TABLES]
     return out, spark.createDataFrame(rows, "table_name string, rows_removed bigint, rows_left bigint")
