@@ -20,6 +20,10 @@ from clinlake.sources.tables import read_table
 from clinlake.streaming import merge, monitor
 
 
+# The appointment fact as its stream reads it: one row per appointment.
+FOLDED_TABLE = "fact_appointment_folded"
+
+
 def merge_streams(spark: SparkSession, folder: str, star: RunFolder) -> dict[str, merge.FactMergeStream]:
     """Both fact merges, each with its own state folder and checkpoint, over a built star schema."""
     state = f"{star.path}/streams"
@@ -28,7 +32,7 @@ def merge_streams(spark: SparkSession, folder: str, star: RunFolder) -> dict[str
     return {
         "appointment": merge.appointment_merge_stream(
             merge.stream_path(folder, "appointment_changes"), appt_schema, f"{state}/appointment",
-            star.table_path("fact_appointment"), star.table_path("dim_patient"), star.table_path("dim_doctor")),
+            star.table_path(FOLDED_TABLE), star.table_path("dim_patient"), star.table_path("dim_doctor")),
         "billing": merge.billing_merge_stream(
             merge.stream_path(folder, "billing_changes"), bill_schema, f"{state}/billing",
             star.table_path("fact_billing"), star.table_path("dim_patient")),
@@ -42,7 +46,9 @@ def run_merge_streams(spark: SparkSession, folder: str, which=("appointment", "b
     With ``availableNow`` both drain the available changes and stop; with a processing-time
     interval they keep running until a change-free trigger has passed, then stop.
     """
-    star = build_star_schema(spark, folder)
+    build = StarBuild(spark, folder)
+    star = build_star_schema(spark, folder, build=build)
+    star.write(build.folded_appointments, FOLDED_TABLE)
     streams = merge_streams(spark, folder, star)
     running = [streams[w].start(spark, trigger=trigger) for w in which]
     try:

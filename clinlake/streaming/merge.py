@@ -29,6 +29,7 @@ from pyspark.errors import AnalysisException
 
 from clinlake.operators import changes as change_ops
 from clinlake.operators.cleanse import TRUSTED
+from clinlake.operators.star import unfold_appointments
 from clinlake.operators.uploads import compact_upload_lines, merge_uploads
 from clinlake.sources.files import list_files
 
@@ -143,10 +144,12 @@ class FactMergeStream:
 
 def appointment_merge_stream(source: str, schema: StructType, state_dir: str, fact_path: str,
                              dim_patient_path: str, dim_doctor_path: str) -> FactMergeStream:
+    """The fact at ``fact_path`` may be folded; its snapshots are whole."""
     def merge(spark: SparkSession, consumed: DataFrame) -> DataFrame:
-        return change_ops.merge_appointment_changes(spark.read.parquet(fact_path), consumed,
-                                                    spark.read.parquet(dim_patient_path),
-                                                    spark.read.parquet(dim_doctor_path))
+        merged = change_ops.merge_appointment_changes(spark.read.parquet(fact_path), consumed,
+                                                      spark.read.parquet(dim_patient_path),
+                                                      spark.read.parquet(dim_doctor_path))
+        return unfold_appointments(merged) if "doctor_steps" in merged.columns else merged
     return FactMergeStream("appointment_merge", source, schema, state_dir,
                            lambda changes: change_ops.compact_changes(changes, "appt_id"), merge)
 
