@@ -41,6 +41,6 @@ def test_equal_masked_cells_are_looked_up_once(spark):
     # made-up contacts, all masked alike
     masked = spark.range(100).select(F.lit("***@***.com").alias("email"), F.lit("XXXXXX1234").alias("phone"))
     cells = role_tables.count_contact_cells({("R", "t"): masked})
-    assert _bag(cells.select("value", "cells")) == {("***@***.com", 100): 1, ("XXXXXX1234", 100): 1}
+    assert sorted(map(tuple, cells.select("value", "cells").collect())) == [("***@***.com", 100), ("XXXXXX1234", 100)]
     contacts = spark.createDataFrame([("XXXXXX1234",)], "value string")
     assert role_tables.contact_exposure_audit(spark, {("R", "t"): masked}, contacts).first()["leaked_values"] == 100
