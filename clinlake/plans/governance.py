@@ -42,18 +42,20 @@ def source_tables(spark: SparkSession, folder: str, star: RunFolder) -> dict[str
 def publish(spark: SparkSession, folder: str) -> tuple[RunFolder, dict, DataFrame]:
     """Build the star schema, then write each role's datasets below ``<lake>/published/<role>``.
 
-    No role's folder holds another's data or the unmasked tables, so access can be given by folder.
+    No role's folder holds another's data, and only the admins' one has the unmasked tables, so access can be
+    given by folder. The star schema is built right there, since admins get its tables as they are.
 
     Returns the run folder, the published datasets read back keyed by (role, table), and the
     manifest (role, table_name, row_count, masked).
     """
-    star = build_star_schema(spark, folder)
+    folders = {role: RunFolder.create(spark, folder, "published", root=f"{lake_root(spark)}/published/{role.lower()}")
+               for role in governance.ROLES}
+    star = build_star_schema(spark, folder, folders[ADMIN_ROLE])
     tables = source_tables(spark, folder, star)
     published, rows = {}, []
-    for role in governance.ROLES:
-        out = RunFolder.create(spark, folder, "published", root=f"{lake_root(spark)}/published/{role.lower()}")
+    for role, out in folders.items():
         for name, df in governance.role_datasets(tables, role).items():
-            published[(role, name)] = out.write(df, name)
+            published[(role, name)] = out.read(name) if name in out.written else out.write(df, name)
             rows.append((role, name, int(out.written[name]),
                          role != ADMIN_ROLE and governance.has_contacts(df)))
     manifest = spark.createDataFrame(rows, "role string, table_name string, row_count bigint, masked boolean")

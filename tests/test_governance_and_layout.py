@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from clinlake.functions.masks import ADMIN_ROLE, ANALYST_ROLE, DOCTOR_ROLE
 from clinlake.operators import governance as role_tables
 from clinlake.plans import batch, governance, reports
-from clinlake.sources.sinks import file_ranges
+from clinlake.sources.sinks import file_ranges, write_parquet
 
 
 def test_publication_and_exposure_audit(spark, small):
@@ -44,3 +44,19 @@ def test_equal_masked_cells_are_looked_up_once(spark):
     assert sorted(map(tuple, cells.select("value", "cells").collect())) == [("***@***.com", 100), ("XXXXXX1234", 100)]
     contacts = spark.createDataFrame([("XXXXXX1234",)], "value string")
     assert role_tables.contact_exposure_audit(spark, {("R", "t"): masked}, contacts).first()["leaked_values"] == 100
+
+
+def test_admins_get_the_star_schema_where_it_was_built(spark, small):
+    star, published, manifest = governance.publish(spark, small)
+    rows = {(r["role"], r["table_name"]): r["row_count"] for r in manifest.collect()}
+    for name in batch.STAR_TABLES:
+        folders = {role: published[(role, name)].inputFiles()[0].rsplit("/", 2)[0] for role in (ADMIN_ROLE, ANALYST_ROLE)}
+        assert folders[ADMIN_ROLE].endswith(star.path.split(":")[-1]) and folders[ANALYST_ROLE] != folders[ADMIN_ROLE]
+        assert published[(ANALYST_ROLE, name)].count() == star.read(name).count() == rows[(ADMIN_ROLE, name)]
+
+
+def test_following_keys_take_little_space(spark, scratch):
+    path = f"{scratch}/keys"
+    out, rows = write_parquet(spark.range(500_000, numPartitions=1), path)
+    size = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0]
+    assert rows == out.distinct().count() == 500_000 and size < 100_000
