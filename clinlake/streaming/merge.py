@@ -32,6 +32,7 @@ from clinlake.operators.cleanse import TRUSTED
 from clinlake.operators.star import unfold_appointments
 from clinlake.operators.uploads import compact_upload_lines, merge_uploads
 from clinlake.sources.files import list_files
+from clinlake.sources.sinks import PARQUET_OPTIONS
 
 FIVE_MINUTES = "5 minutes"
 
@@ -100,9 +101,10 @@ class FactMergeStream:
         attempt = uuid.uuid4().hex
         changes_path = f"{self.state_dir}/changes/batch={batch_id}/{attempt}"
         known = batch.unionByName(spark.read.schema(self.schema).parquet(last.changes_path)) if last else batch
-        self.compact(known).write.mode("errorifexists").parquet(changes_path)
+        self.compact(known).write.mode("errorifexists").options(**PARQUET_OPTIONS).parquet(changes_path)
         snapshot_path = f"{self.state_dir}/snapshots/batch={batch_id}/{attempt}"
-        self.merge(spark, spark.read.schema(self.schema).parquet(changes_path)).write.mode("errorifexists").parquet(snapshot_path)
+        merged = self.merge(spark, spark.read.schema(self.schema).parquet(changes_path))
+        merged.write.mode("errorifexists").options(**PARQUET_OPTIONS).parquet(snapshot_path)
         log.commit(batch_id, changes_path, snapshot_path)
 
     def _finished_batches(self, spark: SparkSession) -> int:
