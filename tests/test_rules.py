@@ -56,6 +56,8 @@ def test_title_case_breaks_at_space_hyphen_and_stop(spark):
     assert one(spark, "GENERAL MEDICINE", title_case) == "General Medicine"
     assert one(spark, "", title_case) == ""
     assert one(spark, None, title_case) is None
+    assert one(spark, "éva de-la CRUZ", title_case) == "Éva De-La Cruz"
+    assert one(spark, "dr. o.k. - LEE\tray", title_case) == "Dr. O.K. - Lee\tray"
 
 
 def test_amounts(spark):
