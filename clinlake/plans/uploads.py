@@ -42,7 +42,8 @@ def build_star_schema_from_csv(spark: SparkSession, folder: str) -> RunFolder:
     for name, columns in STAGING_LAYOUTS.items():
         lines = files.read_lines(spark, f"{folder.rstrip('/')}/{name}")
         if name != "stg_billing_dirty":
-            lines = csv_lines.join_split_records(lines)
+            parts, _ = write_parquet(csv_lines.split_records(lines), f"{run.path}/_split_records/{name}")
+            lines = csv_lines.join_split_records(lines, parts)
         loaded = csv_lines.load_csv_lines(lines, columns).select(*columns)
         run.written[name] = write_parquet(loaded, table_path(run.path, name))[1]
         bad = csv_lines.reject_csv_lines(lines, columns)

@@ -76,8 +76,8 @@ def reject_csv_lines(lines: DataFrame, columns=BILLING_COLUMNS) -> DataFrame:
     return bad.select("file_name", "line_no", F.col("record").alias("line"), "reason")
 
 
-def join_split_records(lines: DataFrame) -> DataFrame:
-    """Puts records that span lines together, as rows in the same layout at their first line.
+def split_records(lines: DataFrame) -> DataFrame:
+    """The lines of records that span several: file_name, line_no and first, the number of the record's first line.
 
     A line with an odd number of quotes opens such a record or closes it. Only these lines are put in
     order to find where each record begins and ends; all other lines stay as they are. A quote that is
@@ -87,7 +87,16 @@ def join_split_records(lines: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("file_name").orderBy("line_no")
     spans = odd.select("file_name", F.col("line_no").alias("first"), F.lead("line_no").over(in_file).alias("last"),
                        (F.row_number().over(in_file) % 2 == 1).alias("opens")).where(F.col("opens") & F.col("last").isNotNull())
-    parts = spans.select("file_name", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
+    return spans.select("file_name", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
+
+
+def join_split_records(lines: DataFrame, parts: DataFrame | None = None) -> DataFrame:
+    """Puts records that span lines together, as rows in the same layout at their first line.
+
+    ``parts`` is what ``split_records`` finds. Where it has been written, Spark knows its size, and broadcasts it
+    if it is small, instead of shuffling all lines.
+    """
+    parts = split_records(lines) if parts is None else parts
     marked = lines.join(parts, ["file_name", "line_no"], "left")
     whole = marked.where(F.col("first").isNotNull()).groupBy("file_name", F.col("first").alias("line_no")).agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))

@@ -18,7 +18,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all text files at a location: file_name, line_no (from 1 in each file) and line.
 
     Large files are read in splits by several tasks. Lines are counted per split first, so that
-    each one's number is its place in the split behind the lines of the splits before it.
+    each one's number is its place in the split behind the lines of the splits before it. There is one
+    such count per split, so these are broadcast and the lines stay where they were read.
     """
     split = ["file_name", "split_start"]
     raw = spark.read.option("lineSep", "\n").text(path).select(
@@ -27,7 +28,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     sizes = raw.groupBy(*split).agg(F.count(F.lit(1)).alias("lines"), F.min("at").alias("first"))
     earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*split, (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("offset"))
-    return raw.join(offsets, split).select("file_name", (F.col("at") + F.col("offset") + 1).alias("line_no"), "line")
+    return raw.join(F.broadcast(offsets), split).select("file_name", (F.col("at") + F.col("offset") + 1).alias("line_no"), "line")
 
 
 def load_csv(spark: SparkSession, path: str, columns) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 import pytest
 
 from clinlake.sources import csv_lines, files
+from clinlake.sources.sinks import write_parquet
 from clinlake.sources.tables import STAGING_LAYOUTS, read_staging
 from tests.helpers import bag
 
@@ -100,3 +101,12 @@ def test_csv_files_give_back_every_value(spark, odd, scratch):
 def test_files_are_listed(spark, upload):
     listing = files.list_files(spark, upload, "*.csv").collect()
     assert len(listing) == 1 and listing[0]["length"] > 0
+
+
+def test_lines_are_not_shuffled_to_number_and_join_them(spark, upload, scratch):
+    lines = files.read_lines(spark, upload)
+    parts, _ = write_parquet(csv_lines.split_records(lines), f"{scratch}/parts-{uuid.uuid4().hex}")
+    for found in (lines, csv_lines.join_split_records(lines, parts)):
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert parts.count() > 0
+    assert bag(csv_lines.join_split_records(lines, parts).collect()) == bag(csv_lines.join_split_records(lines).collect())
