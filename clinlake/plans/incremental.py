@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clinlake.operators import changes, drift, kpi, ordering
 from clinlake.operators.star import appointment_rows, doctor_lists, first_rows, unfold_appointments
 from clinlake.plans.context import StarBuild
+from clinlake.session import sized_shuffles
 from clinlake.sources.sinks import RunFolder
 
 # Default point in the change stream for the as-of read.
@@ -81,7 +82,8 @@ def refresh_appointments(spark: SparkSession, folder: str, next_export: str, b:
     new = StarBuild(spark, folder, stored_as={"stg_appointments": next_export}).appointments
     run = RunFolder.create(spark, folder, "refresh_appointments")
     order = ["appt_date", "slot", "status", "patient_id", "doctor_id"]
-    feed = changes.change_feed(b.appointments, new, "appt_id", order, _dt.datetime.now(_dt.timezone.utc))
+    with sized_shuffles(spark, b.stg_appointments):
+        feed = changes.change_feed(b.appointments, new, "appt_id", order, _dt.datetime.now(_dt.timezone.utc))
     written = run.write(feed, "appointment_changes")
     merged = changes.merge_appointment_changes(b.folded_appointments, written, b.dim_patient, b.dim_doctor)
     return _write_appointments(run, merged), merged

@@ -70,3 +70,10 @@ def test_drift_compares_the_values_of_all_rows_of_an_appointment(spark):
     merged = spark.createDataFrame([("a", "p", "D1", DAY, "9", "X"), ("a", "p", "D2", DAY, "9", "Y"), ("b", "p", "D1", DAY, "9", None)], layout)
     rebuilt = spark.createDataFrame([("a", "p", "D1", DAY, "9", "X"), ("a", "p", "D2", DAY, "9", "X"), ("b", "p", "D1", DAY, "9", None)], layout)
     assert _bag(drift.appointment_drift(merged, rebuilt)) == {("a", "status", "Y", None): 1}
+
+
+def test_appointments_carry_no_list_of_keys_that_follow_each_other(spark, tables):
+    assert star.fold_appointments(*tables).where("doctor_steps IS NOT NULL").count() == 0
+    gaps = spark.createDataFrame([(2, "D1"), (5, "D1"), (6, "D1"), (4, "D2")], "doctor_key long, doctor_id string")
+    fact = star.fact_appointment(*tables[:2], gaps)
+    assert [r["doctor_key"] for r in fact.where("appt_id = 'a2'").orderBy("appt_key").collect()] == [2, 5, 6]
