@@ -15,21 +15,30 @@ from pyspark.sql.types import DecimalType
 
 from clinlake.functions.codes import payment_type
 from clinlake.functions.numbers import exact_ratio
-from clinlake.operators.star import lookup
+from clinlake.operators.star import lookup, nth_doctor_key
 
 REVENUE = DecimalType(28, 2)
 
 
 def _per_doctor_key(fact_appointment: DataFrame) -> DataFrame:
-    return (fact_appointment.where(F.col("doctor_key").isNotNull())
-            .groupBy("doctor_key")
-            .agg(F.count(F.lit(1)).alias("total"),
-                 F.count_if(F.col("status") == "COMPLETED").alias("completed"),
-                 F.count_if(F.col("status") == "NO-SHOW").alias("no_shows")))
+    known = fact_appointment.where(F.col("doctor_key").isNotNull())
+    if "doctor_rows" not in known.columns:
+        return known.groupBy("doctor_key").agg(F.count(F.lit(1)).alias("total"),
+                                               F.count_if(F.col("status") == "COMPLETED").alias("completed"),
+                                               F.count_if(F.col("status") == "NO-SHOW").alias("no_shows"))
+    counted = lambda condition: F.sum(F.when(condition, F.col("copies")).otherwise(0))
+    per_doctor = known.groupBy("doctor_key", "doctor_rows", "doctor_steps").agg(
+        F.sum("copies").alias("total"), counted(F.col("status") == "COMPLETED").alias("completed"),
+        counted(F.col("status") == "NO-SHOW").alias("no_shows"))
+    places = per_doctor.select("*", F.explode(F.sequence(F.lit(0), F.col("doctor_rows") - 1)).alias("nth"))
+    return places.select(nth_doctor_key(F.col("nth")).alias("doctor_key"), "total", "completed", "no_shows")
 
 
 def dept_appt_summary(fact_appointment: DataFrame, dim_doctor: DataFrame) -> DataFrame:
-    """Per raw doctor department: appointments, completed visits, no-shows and completion rate."""
+    """Per raw doctor department: appointments, completed visits, no-shows and completion rate.
+
+    A folded fact gives the same figures; its appointments are counted before they are repeated per doctor row.
+    """
     per_key = _per_doctor_key(fact_appointment)
     joined = per_key.join(lookup(dim_doctor, "doctor_key", "department"), "doctor_key")
     agg = joined.groupBy("department").agg(F.sum("total").alias("total_appointments"),

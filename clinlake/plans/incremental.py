@@ -61,7 +61,7 @@ def merge_batch_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def dept_appt_summary_after_merge(spark: SparkSession, folder: str) -> DataFrame:
     b = StarBuild(spark, folder)
-    return kpi.dept_appt_summary(merged_fact_appointment(b), b.dim_doctor)
+    return kpi.dept_appt_summary(merged_appointments(b), b.dim_doctor)
 
 
 def insurance_mix_after_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from clinlake.operators import changes, drift, risk, star
+from clinlake.operators import changes, drift, kpi, risk, star
 
 DAY = dt.date(2025, 1, 1)
 FEED = "appt_id string, patient_id string, doctor_id string, appt_date date, slot string, status string, action string, seq long, captured_at timestamp"
@@ -77,3 +77,13 @@ def test_appointments_carry_no_list_of_keys_that_follow_each_other(spark, tables
     gaps = spark.createDataFrame([(2, "D1"), (5, "D1"), (6, "D1"), (4, "D2")], "doctor_key long, doctor_id string")
     fact = star.fact_appointment(*tables[:2], gaps)
     assert [r["doctor_key"] for r in fact.where("appt_id = 'a2'").orderBy("appt_key").collect()] == [2, 5, 6]
+
+
+@pytest.mark.parametrize("keys", [(1, 2, 3), (1, 5, 9)])
+def test_departments_are_counted_before_appointments_are_repeated(spark, tables, keys):
+    doctors = spark.createDataFrame([(k, "D1", d) for k, d in zip(keys, ("Ent", "Ent ", None))] + [(4, "D2", "Ent")],
+                                    "doctor_key long, doctor_id string, department string")
+    folded = star.fold_appointments(*tables[:2], doctors)
+    summary = kpi.dept_appt_summary(folded, doctors)
+    assert _bag(summary) == _bag(kpi.dept_appt_summary(star.unfold_appointments(folded), doctors))
+    assert {r["department"]: r["total_appointments"] for r in summary.collect()} == {"Ent": 4, "Ent ": 2, None: 2}
