@@ -34,8 +34,12 @@ REJECT_RATE = 0.0005
 UNKNOWN = "und"
 _BITS = 12
 _SYMBOLS = 1 << _BITS
-#: Characters that are scored at a time, which bounds a worker's memory for texts of any length.
-_BLOCK = 500_000
+#: Characters that are scored at a time, about. Their arrays stay small in memory and near the processor.
+_BLOCK = 100_000
+#: A longer text is scored in slices of so many characters, which bounds a worker's memory for texts of any length.
+_SLICE = 500_000
+#: Rows of a batch whose texts are Python strings at the same time.
+_ROWS = 500
 
 
 @lru_cache(maxsize=1)
@@ -53,8 +57,8 @@ def _blocks(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
     """Texts in groups of about ``_BLOCK`` characters with their places; a longer text comes in slices."""
     places, group, size = [], [], 0
     for place, text in enumerate(texts):
-        for start in range(0, len(text or ""), _BLOCK):
-            part = text[start:start + _BLOCK]
+        for start in range(0, len(text or ""), _SLICE):
+            part = text[start:start + _SLICE]
             places.append(place)
             group.append(part)
             size += len(part)
@@ -191,6 +195,7 @@ def _count_grams(texts: DataFrame, order: int) -> dict[str, tuple[np.ndarray, np
     """Distinct grams per language with their numbers, pre-aggregated in each task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_encoders()
         for batch in batches:
             frame = batch.to_pandas()
             for lang, rows in frame.groupby("lang"):
@@ -231,11 +236,13 @@ def fit_language_model(labelled: DataFrame, order: int = ORDER, max_texts: int =
     model = LanguageModel(_count_grams(drawn.where(~aside), order), order)
     if model.languages:
         scored = identify_languages(drawn.where(aside).select("text"), model)
-        bounds = scored.where(F.col("lang_pred") != UNKNOWN).groupBy("lang_pred").agg(
+        # Texts without a letter are left out below: Spark would judge all texts a second time to filter them here.
+        bounds = scored.groupBy("lang_pred").agg(
             F.percentile_approx("entropy", 1 - reject_rate, 10_000).alias("high"),
             F.percentile_approx("entropy", 0.5).alias("middle")).collect()
         for row in bounds:  # half the usual spread again beyond the highest of the calibration texts
-            model.bound[model.languages.index(row.lang_pred)] = row.high + 0.5 * (row.high - row.middle) + 0.1
+            if row.lang_pred != UNKNOWN:
+                model.bound[model.languages.index(row.lang_pred)] = row.high + 0.5 * (row.high - row.middle) + 0.1
     return model
 
 
@@ -249,10 +256,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is bounded by the training sample
 
-    @F.pandas_udf("lang_pred string, score double, entropy double, rejected boolean")
-    def found(text: pd.Series) -> pd.DataFrame:
+    schema = pa.schema([("lang_pred", pa.string()), ("score", pa.float64()), ("entropy", pa.float64()), ("rejected", pa.bool_())])
+
+    @F.arrow_udf("lang_pred string, score double, entropy double, rejected boolean")
+    def found(text: pa.Array) -> pa.Array:
         free_encoders()
-        return shared.value.identify(text.tolist())
+        judged = [shared.value.identify(text.slice(start, _ROWS).to_pylist()) for start in range(0, max(len(text), 1), _ROWS)]
+        return pa.RecordBatch.from_pandas(pd.concat(judged), schema, preserve_index=False).to_struct_array()
 
     names = ["lang_pred", "score", "entropy", "rejected"]
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in names]

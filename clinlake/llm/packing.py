@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinlake.llm.tokenizer import default_path, encoder
-from clinlake.session import ensure_checkpoint_dir
+from clinlake.session import ensure_checkpoint_dir, small_batches
 
 CAPACITY = 2048
 SEPARATOR = 0
@@ -104,11 +104,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
     spark: SparkSession = docs.sparkSession
     ensure_checkpoint_dir(spark)
     # Tokenising is the costly step: its small result is kept for both the histogram and the join.
-    pieces = cut_into_pieces(docs, tokenizer_path or default_path(), capacity).checkpoint()
+    with small_batches(spark):
+        pieces = cut_into_pieces(docs, tokenizer_path or default_path(), capacity).checkpoint()
     histogram = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}  # capacity rows at most
-    plan = spark.createDataFrame(
-        plan_best_fit(histogram, capacity),
-        "length long, first_rank long, planned long, first_sequence long, first_offset long, stack long")
+    names = ["length", "first_rank", "planned", "first_sequence", "first_offset", "stack"]
+    places = np.array(plan_best_fit(histogram, capacity), np.int64).reshape(-1, len(names))
+    plan = spark.createDataFrame(pa.table(list(places.T), names))  # an Arrow table needs no Python workers to be read
     ranked = rank_within_length(pieces, int(spark.conf.get("spark.sql.shuffle.partitions")))
     slot = F.col("rank") - F.col("first_rank")
     # The plan's size follows from the number of lengths, not from the documents.

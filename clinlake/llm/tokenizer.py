@@ -13,6 +13,7 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 #: Parts and words that a worker remembers, about 100 MB each; once full, new ones are encoded each time.
 REMEMBERED = 500_000
@@ -112,5 +113,6 @@ def encoder(path: str) -> TextEncoder:
 
 
 def free_encoders() -> None:
-    """Gives back what a reused worker remembers of texts that it encoded for an earlier job."""
+    """Gives back what a reused worker remembers of texts that it encoded for an earlier job, and Arrow's unused memory."""
     encoder.cache_clear()
+    pa.default_memory_pool().release_unused()
